@@ -55,3 +55,46 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     the work runs once and survives lost executors."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists on a local, mounted or URI-addressed
+    file system."""
+    from pyarrow import fs as pafs
+
+    filesystem, base = _filesystem(path)
+    return filesystem.get_file_info(base).type != pafs.FileType.NotFound
+
+
+def _filesystem(path: str):
+    from pyarrow import fs as pafs
+
+    if path.startswith("file:"):
+        path = "/" + path[len("file:") :].lstrip("/")
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` under ``path`` unless an earlier attempt completed it, and
+    read the completed copy.
+
+    Each attempt writes its own ``attempt-<id>`` folder and nothing is
+    overwritten, so an attempt stopped half-way leaves files that are simply
+    never read.
+    """
+    from pyarrow import fs as pafs
+
+    spark = df.sparkSession
+    filesystem, base = _filesystem(path)
+    done = []
+    if filesystem.get_file_info(base).type == pafs.FileType.Directory:
+        for info in filesystem.get_file_info(pafs.FileSelector(base)):
+            if info.base_name.startswith("attempt-") and path_exists(f"{info.path}/_SUCCESS"):
+                done.append(info.base_name)
+    if done:
+        return spark.read.parquet(f"{path}/{sorted(done)[0]}")
+    target = f"{path}/attempt-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
