@@ -18,6 +18,44 @@ from pagemetrics.session import job_dir
 from pagemetrics.sources.tables import read_table, spread
 
 REDIRECT_STATUSES = (301, 302, 307, 308)
+
+# DuckDB SQL stating the results of some jobs below, over the tables as views.
+URL_REQUESTS_SQL = "SELECT request_id, url FROM scrape_requests WHERE url IS NOT NULL"
+
+HOST_FETCH_SUMMARY_SQL = """
+WITH f AS (SELECT * FROM page_fetches QUALIFY row_number() OVER (PARTITION BY fetch_id) = 1)
+SELECT CASE WHEN strpos(trim(url, ' '), '://') > 0
+            THEN lower(regexp_extract(trim(url, ' '), '://([^/?#:]*)', 1)) END AS host,
+       count(*) AS fetches,
+       count(*) FILTER (WHERE html IS NOT NULL) AS ok,
+       count(*) FILTER (WHERE status IN (301, 302, 308)) AS redirects,
+       count(*) FILTER (WHERE error IS NOT NULL) AS failed,
+       coalesce(sum(body_bytes), 0)::BIGINT AS bytes,
+       max(elapsed_ms) AS max_elapsed_ms,
+       min(fetched_at) AS first_fetch,
+       max(fetched_at) AS last_fetch
+FROM f GROUP BY 1
+"""
+
+RETRY_FAILED_REQUESTS_SQL = """
+WITH f AS (SELECT * FROM page_fetches WHERE request_id IS NOT NULL AND attempt <= 3
+           QUALIFY row_number() OVER (PARTITION BY fetch_id) = 1),
+a AS (SELECT request_id, attempt, fetch_id, html IS NOT NULL AS ok FROM f
+      QUALIFY row_number() OVER (PARTITION BY request_id, attempt ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+r AS (SELECT request_id, min(attempt) FILTER (WHERE ok) AS first_ok, max(attempt) AS last FROM a GROUP BY 1)
+SELECT r.request_id, CAST(coalesce(first_ok, last) AS INTEGER) AS attempts_used, a.fetch_id,
+       first_ok IS NOT NULL AS succeeded
+FROM r JOIN a ON a.request_id = r.request_id AND a.attempt = coalesce(first_ok, last)
+"""
+
+FETCH_PAGES_SQL = """
+WITH o AS (SELECT * FROM page_fetches WHERE request_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, fetch_id DESC) = 1)
+SELECT r.request_id, o.fetch_id, o.url AS final_url, o.status, o.html,
+       CASE WHEN o.request_id IS NULL THEN 'no response' ELSE o.error END AS error
+FROM scrape_requests r LEFT JOIN o ON o.request_id = r.request_id
+WHERE r.url IS NOT NULL
+"""
 LATEST = ("fetched_at", "fetch_id")
 
 

@@ -35,6 +35,17 @@ from pagemetrics.sources.tables import read_table
 NS_PER_DAY = US_PER_DAY * 1000
 NS_PER_HOUR = US_PER_HOUR * 1000
 POINT = ["db_name", "retention_policy", "series_key", "time_ns"]
+
+# DuckDB SQL stating what late_writes returns, over the tables as views.
+LATE_WRITES_SQL = """
+SELECT measurement,
+       DATE '1970-01-01' + CAST(floor(time_ns / 86400000000000) AS INTEGER) AS point_day,
+       count(*) AS writes,
+       count(*) FILTER (WHERE epoch_us(written_at) * 1000 - time_ns > 86400000000000) AS late,
+       max(epoch_us(written_at) * 1000 - time_ns) / 1e9 AS max_delay_seconds
+FROM ts_points WHERE time_ns IS NOT NULL
+GROUP BY 1, 2
+"""
 STORED = [*POINT, "field"]
 
 
