@@ -247,8 +247,9 @@ def write_price_records(spark: SparkSession, tables_dir: str, table_path: str |
     """Write every record to a table partitioned by fetch day, replacing only
     the days present in this run; rerunning gives the same table."""
     path = table_path or job_dir(spark, "price_records")
-    save_by_day(price_record_rows(spark, tables_dir), path)
-    return spark.read.parquet(path)
+    rows = price_record_rows(spark, tables_dir)
+    save_by_day(rows, path)
+    return spark.read.parquet(path).select(*rows.columns)
 
 
 def save_by_day(rows: DataFrame, path: str) -> None:
