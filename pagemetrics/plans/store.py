@@ -122,6 +122,9 @@ def stored_points(spark: SparkSession, tables_dir: str, where=None, point_where=
         "written_at",
         F.explode("fields").alias("field", "value"),
     )
+    # Clustering on (series_key, time_ns) serves the overwrite step and every
+    # later per-point step with one shuffle; time in the key spreads a busy series.
+    fields = fields.repartition("series_key", "time_ns")
     winner = F.max_by(F.struct("value", "tag_entries"), F.struct("written_at", "value"))
     return fields.groupBy(*STORED, "measurement", "shard_id").agg(winner.alias("w")).select(
         "db_name",
