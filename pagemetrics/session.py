@@ -50,13 +50,6 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return df
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and read it back, cutting lineage so
-    the work runs once and survives lost executors."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def path_exists(path: str) -> bool:
     """Whether a file or folder exists on a local, mounted or URI-addressed
     file system."""
