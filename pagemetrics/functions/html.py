@@ -294,6 +294,8 @@ class MissingLabel(ValueError):
     """A ticket item has no label element, so the page cannot be read."""
 
 
+# Selectors of the ticket layout: group, its label, date anchor, item, item
+# label and item value.
 DEFAULT_SPEC = {
     "group": ".ticketing-column",
     "group_label": "h2",

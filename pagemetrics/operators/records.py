@@ -17,6 +17,9 @@ from pagemetrics.functions.columns import (
 
 TAG_COLUMNS = ("type", "day", "duration")
 
+# Measurement name carried by every price line of the scraper.
+DEFAULT_MEASUREMENT = "RHS"
+
 
 def parse_prices(df: DataFrame, text_col: str = "price_text") -> DataFrame:
     """Add ``stripped`` (currency signs removed) and ``price`` (the stripped text
@@ -45,7 +48,7 @@ def normalize_tags(df: DataFrame, cols=TAG_COLUMNS, suffix: str = "_tag") -> Dat
 
 
 def line_text(
-    measurement: str = "RHS",
+    measurement: str = DEFAULT_MEASUREMENT,
     tags=(("type", "type_tag"), ("day", "day_tag"), ("duration", "duration_tag")),
     field: str = "price",
     value_col: str = "price",
@@ -59,7 +62,7 @@ def line_text(
     return F.concat(*parts)
 
 
-def to_lines(df: DataFrame, measurement: str = "RHS", time_col: str | None = None) -> DataFrame:
+def to_lines(df: DataFrame, measurement: str = DEFAULT_MEASUREMENT, time_col: str | None = None) -> DataFrame:
     """Add ``line`` for each priced row (null where the price is null). With
     ``time_col`` the line ends with that time in nanoseconds, so rewriting
     a page's points overwrites them instead of adding new ones."""

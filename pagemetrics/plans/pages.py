@@ -208,6 +208,7 @@ def series_overwrite_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+# Prefix of each audit line, then the record as JSON.
 AUDIT_PREFIX = "Output from calling: "
 AUDIT_COLUMNS = ("fetch_id", "url", "pos", "type", "day", "duration", "price_text")
 
