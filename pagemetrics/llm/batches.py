@@ -55,3 +55,9 @@ def share(spark: SparkSession, thing: Any) -> Callable[[], Any]:
 def texts_of(array: pa.Array) -> list[str]:
     """The texts of a column, null as the empty text."""
     return [text or "" for text in array.to_pylist()]
+
+
+def bounded_sample(labels: DataFrame, id_col: str, most: int) -> DataFrame:
+    """About ``most`` rows at most, chosen by the hash of their id."""
+    share_kept = min(1.0, 0.95 * most / max(labels.count(), 1))
+    return labels.where(F.pmod(F.xxhash64(f"`{id_col}`"), F.lit(1_000_000)) < F.lit(int(share_kept * 1_000_000)))
