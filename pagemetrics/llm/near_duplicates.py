@@ -28,7 +28,8 @@ from pagemetrics.sources.tables import read_table
 
 CHUNKS, CHUNK_SLOTS = 8, 4
 SLOTS = CHUNKS * CHUNK_SLOTS
-MOST_ERRORS = 2 * CHUNKS - 1
+OWN_WORDS = 8
+MOST_BITS = 8 * (2 * CHUNKS + 1)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(SLOTS)], np.uint64)
 # Ids of candidates up to this number are broadcast (8 MB); more are joined by a shuffle.
@@ -118,14 +119,20 @@ def keys_of(chunks: str) -> Column:
     )
 
 
-def errors(a: str, b: str) -> Column:
-    """The number of slots in which two signatures differ."""
+def common_bits(a: str, b: str, words: int) -> Column:
+    """How many bits are set in both of two maps."""
     total = F.lit(0)
-    for c in range(CHUNKS):
-        bits = F.col(a)[c].bitwiseXOR(F.col(b)[c])
-        for shift in (8, 4, 2, 1):  # gathers the bits of a slot in its lowest one
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x0001000100010001)))
+    for i in range(words):
+        total = total + F.bit_count(F.col(a)[i].bitwiseAND(F.col(b)[i]))
+    return total
+
+
+def distance(a: str, b: str) -> Column:
+    """The number of bits in which two signatures differ: about half of the bits of
+    every slot in which they differ."""
+    total = F.lit(0)
+    for i in range(CHUNKS):
+        total = total + F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i]))
     return total
 
 
@@ -134,24 +141,54 @@ def similar_size(a: str, b: str, similarity: Fraction) -> Column:
     return F.least(a, b) * similarity.denominator >= F.greatest(a, b) * similarity.numerator
 
 
-class _Confirmer:
-    """Keeps the candidate pairs whose whole shingle sets are similar enough."""
+class _Comparer:
+    """Measures candidate pairs on their whole shingle sets: ``both`` is the size of
+    the intersection, ``alike`` whether they are similar enough."""
 
     def __init__(self, df: DataFrame, id_col: str, text_col: str, words_each: int, similarity: Fraction):
         self.texts = df.select(F.col(f"`{id_col}`").alias("class"), F.col(f"`{text_col}`").alias("text"))
         self.words_each, self.similarity = words_each, similarity
 
-    def __call__(self, pairs: DataFrame) -> DataFrame:
+    def __call__(self, pairs: DataFrame, parts: bool = False) -> DataFrame:
+        """``a``, ``b``, ``both``, ``alike``; with ``parts`` also ``own_a`` and ``own_b``."""
         pairs = pairs.checkpoint()
         needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
         texts = self.texts.join(sized_broadcast(needed, BROADCAST_IDS), "class", "left_semi")
         sets = document_shingles(texts, "class", "text", self.words_each)
         joined = pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("left")), "a")
         joined = joined.join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("right")), "b")
-        both = F.size(F.array_intersect("left", "right"))
-        counted = joined.select("a", "b", both.alias("both"), (F.size("left") + F.size("right")).alias("sizes"))
-        enough = F.col("both") * self.similarity.denominator >= (F.col("sizes") - F.col("both")) * self.similarity.numerator
-        return counted.where(enough).select("a", "b").checkpoint()
+        joined = joined.withColumn("both", F.size(F.array_intersect("left", "right")))
+        alike = F.col("both") * self.similarity.denominator >= (F.size("left") + F.size("right") - F.col("both")) * self.similarity.numerator
+        own = [own_part("left", "right").alias("own_a"), own_part("right", "left").alias("own_b")] if parts else []
+        return joined.select("a", "b", "both", alike.alias("alike"), *own).checkpoint()
+
+
+def own_part(shingles: str, other: str) -> Column:
+    """A map of 512 bits that shows where the shingles fall that the other set
+    lacks; null if there are over 100."""
+    own = F.array_except(shingles, other)
+
+    def word(i: int) -> Column:
+        def add(bits: Column, s: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(F.lit(63)).cast("int"))
+            return F.when(F.shiftright(s, 6).bitwiseAND(F.lit(OWN_WORDS - 1)) == i, bits.bitwiseOR(bit)).otherwise(bits)
+
+        return F.aggregate(own, F.lit(0).cast("long"), add)
+
+    return F.when(F.size(shingles) - F.col("both") <= 100, F.array(*[word(i) for i in range(OWN_WORDS)]))
+
+
+def can_be_alike(similarity: Fraction) -> Column:
+    """False only where the comparison of both classes with the centre of their
+    bucket rules out that they are alike.
+
+    They share at most what the centre shares with either, and what both have
+    beyond it. Of the latter, shingles at different bits differ.
+    """
+
+    most = F.least("a_both", "b_both") + common_bits("a_own", "b_own", OWN_WORDS) + F.col("a_hidden")
+    needed = (F.col("a_n") + F.col("b_n")) * similarity.numerator
+    return F.coalesce(most * (similarity.numerator + similarity.denominator) >= needed, F.lit(True))
 
 
 def near_duplicates(
@@ -179,7 +216,7 @@ def near_duplicates(
     classes = worded.groupBy("digest").agg(F.min("id").alias("class"), F.first("n_shingles").alias("n"), F.first("chunks").alias("chunks"))
     classes = classes.where("class is not null").checkpoint()
     signatures = classes.select("class", "n", "chunks")
-    confirm = _Confirmer(df, id_col, text_col, words_each, similarity)
+    compare = _Comparer(df, id_col, text_col, words_each, similarity)
 
     keyed = signatures.select("class", F.explode(keys_of("chunks")).alias("key")).select("class", "key.place", "key.slots")
     shared = keyed.groupBy("place", "slots").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -190,22 +227,32 @@ def near_duplicates(
     pairs = pairs.select(F.least("class", "centre").alias("a"), F.greatest("class", "centre").alias("b")).distinct()
     sides = [signatures.select(*[F.col(c).alias(f"{side}_{c}") for c in signatures.columns]) for side in "ab"]
     pairs = pairs.join(sides[0], F.col("a") == F.col("a_class")).join(sides[1], F.col("b") == F.col("b_class"))
-    close = similar_size("a_n", "b_n", similarity) & (errors("a_chunks", "b_chunks") <= MOST_ERRORS)
-    compared = pairs.where(close).select("a", "b").checkpoint()
-    links = confirm(compared)
+    close = similar_size("a_n", "b_n", similarity) & (distance("a_chunks", "b_chunks") <= MOST_BITS)
+    compared = compare(pairs.where(close).select("a", "b"), parts=True)
+    links = compared.where("alike").select("a", "b")
 
     groups = connected_components(links)
     grouped = members.join(groups, F.col("class") == F.col("node"), "left")
     grouped = grouped.select("place", "slots", "class", F.coalesce("root", "class").alias("root"))
     counts = grouped.groupBy("place", "slots", "root").agg(F.count(F.lit(1)).alias("size"))
     open_keys = counts.groupBy("place", "slots").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    left = grouped.join(open_keys.where("groups > 1").drop("groups"), ["place", "slots"]).join(signatures, "class").checkpoint()
-    others = left.where("root <> main").select("place", "slots", *[F.col(c).alias(f"a_{c}") for c in ("class", "root", "n", "chunks")])
-    every = left.select("place", "slots", "main", *[F.col(c).alias(f"b_{c}") for c in ("class", "root", "n", "chunks")])
+    measured = compared.select("a", "b", "both", F.col("own_a").alias("own")).unionByName(
+        compared.select(F.col("b").alias("a"), F.col("a").alias("b"), "both", F.col("own_b").alias("own"))
+    ).withColumnsRenamed({"a": "class", "b": "centre"})
+    open_rows = grouped.join(open_keys.where("groups > 1").drop("groups"), ["place", "slots"]).join(centres, ["place", "slots"])
+    open_rows = open_rows.join(signatures, "class").join(measured, ["class", "centre"], "left")
+    hidden = F.col("n") - F.col("both") - common_bits("own", "own", OWN_WORDS)  # shingles that share a bit
+    open_rows = open_rows.withColumn("hidden", hidden).checkpoint()
+    columns = ("class", "root", "n", "chunks", "both", "own", "hidden")
+    others = open_rows.where("root <> main").select("place", "slots", *[F.col(c).alias(f"a_{c}") for c in columns])
+    every = open_rows.select("place", "slots", "main", "centre", *[F.col(c).alias(f"b_{c}") for c in columns])
     once = (F.col("a_root") != F.col("b_root")) & ((F.col("b_root") == F.col("main")) | (F.col("a_class") < F.col("b_class")))
-    on = [others.place == every.place, others.slots == every.slots, once & close]
-    rest = others.join(every, on).select(F.least("a_class", "b_class").alias("a"), F.greatest("a_class", "b_class").alias("b"))
-    links = links.union(confirm(rest.distinct().join(compared, ["a", "b"], "left_anti")))
+    # The centre has been compared with all others of its bucket.
+    once = once & (F.col("a_class") != F.col("centre")) & (F.col("b_class") != F.col("centre"))
+    once = once & close & can_be_alike(similarity)
+    rest = others.join(every, [others.place == every.place, others.slots == every.slots, once])
+    rest = rest.select(F.least("a_class", "b_class").alias("a"), F.greatest("a_class", "b_class").alias("b")).distinct()
+    links = links.union(compare(rest.join(compared, ["a", "b"], "left_anti")).where("alike").select("a", "b"))
 
     groups = connected_components(links)
     roots = classes.join(groups, F.col("class") == F.col("node"), "left").select("digest", F.coalesce("root", "class").alias("root"))
