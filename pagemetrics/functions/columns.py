@@ -3,6 +3,8 @@ expressions, so they run inside whole-stage code generation."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,8 +68,21 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / US_PER_DAY).cast("int"))
 
 
+def floor_div(number: Column, divisor: int) -> Column:
+    """Whole-number division that rounds down and never passes through a double."""
+    by = F.lit(divisor).cast("long")
+    return F.call_function("div", number - F.pmod(number, by), by)
+
+
+def utc_time(text: str) -> Column:
+    """A time given as text; without an offset it is UTC, whatever the session's zone."""
+    time = datetime.fromisoformat(text)
+    return F.lit(time if time.tzinfo else time.replace(tzinfo=timezone.utc))
+
+
 def utc_date_of_ns(ns) -> Column:
-    return F.date_from_unix_date(F.floor(col(ns) / (US_PER_DAY * 1000)).cast("int"))
+    """UTC calendar date of integer nanoseconds since the epoch."""
+    return F.date_from_unix_date(floor_div(col(ns), US_PER_DAY * 1000).cast("int"))
 
 
 def floor_hour(ts) -> Column:
@@ -78,7 +93,7 @@ def floor_hour(ts) -> Column:
 
 def ns_to_timestamp(ns) -> Column:
     """Nanoseconds since the epoch as a timestamp, truncated to microseconds."""
-    return F.timestamp_micros(F.floor(col(ns) / 1000).cast("long"))
+    return F.timestamp_micros(floor_div(col(ns), 1000))
 
 
 def timestamp_ns(ts) -> Column:

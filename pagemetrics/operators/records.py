@@ -17,7 +17,7 @@ from pagemetrics.functions.columns import (
 
 TAG_COLUMNS = ("type", "day", "duration")
 
-# Measurement name carried by every price line of the scraper.
+# Measurement name carried by every price line.
 DEFAULT_MEASUREMENT = "RHS"
 
 

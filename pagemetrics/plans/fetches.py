@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagemetrics.functions.columns import is_finite, java_double, strip_currency, url_host
+from pagemetrics.functions.columns import is_finite, java_double, strip_currency, url_host, utc_time
 from pagemetrics.operators.extract import extract_records
 from pagemetrics.session import job_dir
 from pagemetrics.sources.tables import read_table, spread
@@ -72,7 +72,7 @@ def validate_request_urls(spark: SparkSession, tables_dir: str, out_dir: str | N
     req = read_table(spark, tables_dir, "scrape_requests", "request_id", "url")
     clean = F.regexp_replace(F.col("url"), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     checked = req.select("request_id", clean.alias("clean_url"))
-    valid = F.coalesce(F.col("clean_url").rlike(r"^(?i:https?)://[^\s/?#]+([/?#][\s\S]*)?$"), F.lit(False))
+    valid = F.coalesce(F.col("clean_url").rlike(r"^(?i:https?)://[^\s/?#:][^\s/?#]*([/?#][\s\S]*)?$"), F.lit(False))
     reason = (
         F.when(valid, F.lit(None).cast("string"))
         .when(F.col("clean_url").isNull() | (F.col("clean_url") == ""), F.lit("missing"))
@@ -257,7 +257,7 @@ def stale_urls(
 ) -> DataFrame:
     """URLs whose last successful page is older than ``as_of - max_age``."""
     meta = distinct_fetch_meta(spark, tables_dir)
-    cutoff = F.to_timestamp(F.lit(as_of)) - F.expr(f"INTERVAL {max_age}")
+    cutoff = utc_time(as_of) - F.expr(f"INTERVAL {max_age}")
     per_url = meta.groupBy("url").agg(
         F.max(F.when(F.col("has_html"), F.col("fetched_at"))).alias("last_ok_at"),
         F.max("fetched_at").alias("last_attempt_at"),

@@ -89,7 +89,7 @@ def failures_of(extracted: DataFrame) -> DataFrame:
 
 
 def parse_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each record's price text as a number, the way the scraper reads it."""
+    """Each record's price text as a number, the way the job reads it."""
     return price_records(spark, tables_dir).select("fetch_id", "pos", "price_text", "stripped", "price")
 
 

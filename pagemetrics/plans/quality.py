@@ -16,10 +16,10 @@ from pagemetrics.plans.store import NS_PER_DAY, stored_points
 from pagemetrics.session import job_dir, sized_broadcast
 from pagemetrics.sources.tables import read_table
 
-_NAME = r"(?:[^,=\s\\]|\\.)+"
-_MEASUREMENT = r"(?:[^,\s\\]|\\.)+"
+_NAME = r"(?:[^,=\s\\]++|\\.)++"
+_MEASUREMENT = r"(?:[^,\s\\]++|\\.)++"
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_VALUE = rf"(?:{_NUMBER}|[+-]?[0-9]+[iu]|\"(?:[^\"\\]|\\.)*\"|t|T|true|True|TRUE|f|F|false|False|FALSE)"
+_VALUE = rf"(?:{_NUMBER}|[+-]?[0-9]+[iu]|\"(?:[^\"\\]++|\\.)*+\"|t|T|true|True|TRUE|f|F|false|False|FALSE)"
 LINE_GRAMMAR = rf"^{_MEASUREMENT}(?:,{_NAME}={_NAME})* {_NAME}={_VALUE}(?:,{_NAME}={_VALUE})*(?: -?[0-9]+)?$"
 UNESCAPED_SPACE = r"(?<!\\) "
 UNESCAPED_COMMA = r"(?<!\\),"
@@ -33,7 +33,7 @@ def line_problem(line) -> F.Column:
         F.when(line.isNull() | (line == ""), F.lit("empty line"))
         .when(line.rlike(r"[\r\n]"), F.lit("line break"))
         .when(F.size(head) < 2, F.lit("no field"))
-        .when(line.rlike(r"=[+-]?(NaN|Inf|Infinity|nan|inf)(,| |$)"), F.lit("non-finite value"))
+        .when(head[1].rlike(r"=[+-]?(NaN|Inf|Infinity|nan|inf)(,|$)"), F.lit("non-finite value"))
         .when(head[0].rlike(r"(?<!\\)=(,|$)"), F.lit("empty tag value"))
         .when(~line.rlike(LINE_GRAMMAR), F.lit("malformed"))
     )
@@ -62,12 +62,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parts = F.split("line", UNESCAPED_SPACE)
     head = F.split(parts[0], UNESCAPED_COMMA)
     tags = F.transform(
-        F.slice(head, 2, 1_000_000),
+        F.slice(head, F.lit(2), F.size(head)),
         lambda t: F.named_struct(
             F.lit("key"),
-            _unescape(F.regexp_extract(t, r"^((?:[^=\\]|\\.)*)=", 1)),
+            _unescape(F.regexp_extract(t, r"^((?:[^=\\]++|\\.)*+)=", 1)),
             F.lit("value"),
-            F.regexp_extract(t, r"^(?:[^=\\]|\\.)*=(.*)$", 1),
+            F.regexp_extract(t, r"^(?:[^=\\]++|\\.)*+=(.*)$", 1),
         ),
     )
     fields = F.split(parts[1], UNESCAPED_COMMA)
@@ -80,7 +80,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     return parsed.select(
         *[c for c in parsed.columns if c != "_f"],
-        _unescape(F.regexp_extract("_f", r"^((?:[^=\\]|\\.)*)=", 1)).alias("field"),
+        _unescape(F.regexp_extract("_f", r"^((?:[^=\\]++|\\.)*+)=", 1)).alias("field"),
         F.regexp_extract("_f", r"^(?:[^=\\]|\\.)*=([+-]?[0-9.eE+-]+)[iu]?$", 1).try_cast("double").alias("value"),
     )
 
@@ -156,7 +156,7 @@ def price_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 7)
     """Forecast each price series for the ``horizon_days`` after its last day:
     a least-squares line through its daily mean prices (the mean itself when
     the series has a single day)."""
-    pts = _price_points(spark, tables_dir).withColumn("day_index", F.floor(F.col("time_ns") / NS_PER_DAY))
+    pts = _price_points(spark, tables_dir).withColumn("day_index", floor_div(F.col("time_ns"), NS_PER_DAY))
     daily = pts.groupBy(*SERIES, "day_index").agg(F.avg("value").alias("daily_mean"))
     model = daily.groupBy(*SERIES).agg(
         F.regr_slope("daily_mean", "day_index").alias("slope"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemetrics.functions.columns import ns_to_timestamp, utc_date_of_ns
+from pagemetrics.functions.columns import ns_to_timestamp, utc_date_of_ns, utc_time
 from pagemetrics.plans.store import stored_points
 from pagemetrics.session import job_dir
 
@@ -20,7 +20,7 @@ TAGS = ("type", "day", "duration", "page")
 
 
 def _to_ns(ts: str | None):
-    return None if ts is None else F.unix_micros(F.to_timestamp(F.lit(ts))) * 1000
+    return None if ts is None else F.unix_micros(utc_time(ts)) * 1000
 
 
 def measurement_points(

@@ -1,4 +1,4 @@
-"""The scraper's whole job: requested URLs to price points written to the store,
+"""The whole scrape job: requested URLs to price points written to the store,
 with failures, unparsed prices and unstorable lines set aside.
 
 Stages: check the target database; replay each request's fetch; parse each
@@ -26,7 +26,7 @@ from pagemetrics.operators.records import (
     to_lines,
 )
 from pagemetrics.plans.fetches import request_results
-from pagemetrics.plans.outbox import _database_list, read_receipts, require_database, send_lines
+from pagemetrics.plans.outbox import read_receipts, require_database, send_lines
 from pagemetrics.plans.pages import AUDIT_PREFIX
 from pagemetrics.session import job_dir, write_once
 from pagemetrics.sources.tables import read_table
@@ -71,7 +71,6 @@ def scrape_price_points(
         state,
         key_columns=("request_id", "pos"),
         batch_size=batch_size,
-        known=_database_list(spark, tables_dir),
         sink_options=sink_options,
     )
     received = read_receipts(spark, f"{state}/receipts", ("request_id", "pos"))
@@ -130,7 +129,6 @@ def scrape_single_url(
         lines.select("pos", "line", F.lit(db).alias("db_name")),
         state,
         key_columns=("pos",),
-        known=_database_list(spark, tables_dir),
         sink_options=sink_options,
     )
     got = read_receipts(spark, f"{state}/receipts", ("pos",))

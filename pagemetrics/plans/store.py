@@ -70,7 +70,7 @@ def resolved_writes(spark: SparkSession, tables_dir: str, where=None) -> DataFra
         .withColumn("series_key", series_key("measurement", "tags"))
         .withColumn("tag_entries", F.array_sort(F.map_entries("tags")))
         .withColumn("known_db", F.coalesce("_known", F.lit(False)))
-        .withColumn("_day", F.floor(F.col("time_ns") / NS_PER_DAY))
+        .withColumn("_day", floor_div(F.col("time_ns"), NS_PER_DAY))
         .drop("default_policy", "_known")
     )
     shards = shard_days(spark, tables_dir)
@@ -187,10 +187,11 @@ def duplicate_point_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.countDistinct("value").alias("n_values"))
         .groupBy(*POINT)
         .agg(F.max(F.col("n_values") > 1).alias("changed"))
+        .withColumnsRenamed({c: f"_{c}" for c in POINT})
     )
     return (
         per_point.where(F.col("writes") >= 2)
-        .join(per_field, POINT, "left")
+        .join(per_field, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in POINT], "left")
         .select(
             *POINT,
             "writes",

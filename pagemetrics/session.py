@@ -91,3 +91,20 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     target = f"{path}/attempt-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def completed_batches(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """What ``write_once`` completed in the ``batch=<n>`` folders of ``folder``, of
+    the batches ``before`` a number if one is given; null if there is nothing."""
+    from pyarrow import fs as pafs
+
+    filesystem, base = _filesystem(folder)
+    if filesystem.get_file_info(base).type != pafs.FileType.Directory:
+        return None
+    found = {}
+    for info in sorted(filesystem.get_file_info(pafs.FileSelector(base, recursive=True)), key=lambda i: i.path, reverse=True):
+        if info.base_name == "_SUCCESS":
+            batch, attempt = info.path.split("/")[-3:-1]
+            if before is None or int(batch.split("=")[1]) < before:
+                found[batch] = f"{folder}/{batch}/{attempt}"
+    return spark.read.parquet(*found.values()) if found else None
