@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemetrics.functions.columns import is_finite, ns_to_timestamp
+from pagemetrics.functions.columns import floor_div, is_finite, ns_to_timestamp
 from pagemetrics.plans.store import NS_PER_DAY, stored_points
 from pagemetrics.session import job_dir, sized_broadcast
 from pagemetrics.sources.tables import read_table

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pagemetrics.functions.columns import (
     US_PER_DAY,
     US_PER_HOUR,
+    floor_div,
     is_finite,
     ns_to_timestamp,
     series_key,
@@ -92,7 +93,7 @@ def shard_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     sh = read_table(spark, tables_dir, "ts_shards", "shard_id", "db_name", "retention_policy", "start_time", "end_time")
     start = timestamp_ns("start_time")
     end = timestamp_ns("end_time")
-    days = F.sequence(F.floor(start / NS_PER_DAY), F.floor((end - 1) / NS_PER_DAY))
+    days = F.sequence(floor_div(start, NS_PER_DAY), floor_div(end - 1, NS_PER_DAY))
     expanded = sh.where(F.col("end_time") > F.col("start_time")).select(
         "shard_id",
         F.col("db_name").alias("s_db"),
