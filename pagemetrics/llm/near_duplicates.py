@@ -28,12 +28,14 @@ from pagemetrics.sources.tables import read_table
 
 CHUNKS, CHUNK_SLOTS = 8, 4
 SLOTS = CHUNKS * CHUNK_SLOTS
-OWN_WORDS = 8
+PARITY_WORDS = 8
 MOST_BITS = 8 * (2 * CHUNKS + 1)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(SLOTS)], np.uint64)
 # Ids of candidates up to this number are broadcast (8 MB); more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+# Members of a bucket that one task compares with all others of the bucket.
+COMPARED_AT_ONCE = 2_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -72,23 +74,33 @@ def signature_of(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(48)).astype("<u2")
 
 
+def parity_of(shingles: np.ndarray) -> np.ndarray:
+    """A map of 512 bits, each flipped by every shingle that falls on it. Shingles
+    that two sets share cancel out, so their maps differ in at most as many bits
+    as there are shingles in only one of them."""
+    flips = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view("<i8")
+
+
 def document_signatures(df: DataFrame, id_col: str, text_col: str, words_each: int) -> DataFrame:
-    """``id_col``, ``n_shingles``, ``digest`` of the shingle set, and ``chunks``: the
-    signature with one chunk of 4 slots in each 64-bit number."""
+    """``id_col``, ``n_shingles``, ``digest`` of the shingle set, ``chunks``: the
+    signature with one chunk of 4 slots in each 64-bit number, and ``parity``."""
 
     def work():
         def handle(batch: pa.RecordBatch) -> list[pa.Array]:
             sets = shingle_sets(batch.column(1).to_pylist(), words_each)
             chunks = np.concatenate([signature_of(s) for s in sets]).view("<i8")
+            parity = np.concatenate([parity_of(s) for s in sets])
             return [
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh128_digest(s.tobytes()) for s in sets], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.arange(0, len(chunks) + 1, CHUNKS, np.int32)), pa.array(chunks)),
+                pa.ListArray.from_arrays(pa.array(np.arange(0, len(parity) + 1, PARITY_WORDS, np.int32)), pa.array(parity)),
             ]
 
         return handle
 
-    return map_rows(df, [id_col, text_col], "n_shingles bigint, digest binary, chunks array<bigint>", work)
+    return map_rows(df, [id_col, text_col], "n_shingles bigint, digest binary, chunks array<bigint>, parity array<bigint>", work)
 
 
 def document_shingles(df: DataFrame, id_col: str, text_col: str, words_each: int) -> DataFrame:
@@ -105,90 +117,118 @@ def document_shingles(df: DataFrame, id_col: str, text_col: str, words_each: int
     return map_rows(df, [id_col, text_col], "shingles array<bigint>", work)
 
 
+MASKS = [~(0xFFFF << (16 * slot)) for slot in range(CHUNK_SLOTS - 1)] + [0xFFFF_FFFF_FFFF]
+
+
+def whole_keys(chunks: str) -> Column:
+    """Every chunk as it is: the keys that most similar signatures share."""
+    return F.array(*[F.struct(F.lit(c).alias("place"), F.col(chunks)[c].alias("slots")) for c in range(CHUNKS)])
+
+
 def keys_of(chunks: str) -> Column:
     """Every chunk once without each of its slots: the keys that two signatures
     share if a chunk has one difference at most."""
-    masks = [~(0xFFFF << (16 * slot)) for slot in range(CHUNK_SLOTS)]
-    masks = [m if m >= -(2**63) else m + 2**64 for m in masks]
     return F.array(
         *[
             F.struct(F.lit(c * CHUNK_SLOTS + i).alias("place"), F.col(chunks)[c].bitwiseAND(F.lit(m).cast("long")).alias("slots"))
             for c in range(CHUNKS)
-            for i, m in enumerate(masks)
+            for i, m in enumerate(MASKS)
         ]
     )
 
 
-def common_bits(a: str, b: str, words: int) -> Column:
-    """How many bits are set in both of two maps."""
-    total = F.lit(0)
-    for i in range(words):
-        total = total + F.bit_count(F.col(a)[i].bitwiseAND(F.col(b)[i]))
-    return total
+def first_place(a: str, b: str) -> Column:
+    """The first place of ``keys_of`` at which two signatures have the same key."""
+    found = F
+    for c in range(CHUNKS):
+        for i, m in enumerate(MASKS):
+            differ = F.col(a)[c].bitwiseXOR(F.col(b)[c]).bitwiseAND(F.lit(m).cast("long"))
+            found = found.when(differ == 0, F.lit(c * CHUNK_SLOTS + i))
+    return found
 
 
-def distance(a: str, b: str) -> Column:
-    """The number of bits in which two signatures differ: about half of the bits of
-    every slot in which they differ."""
+def distance(a: str, b: str, words: int) -> Column:
+    """The number of bits in which two maps or signatures differ. For signatures
+    that is about half of the bits of every slot in which they differ."""
     total = F.lit(0)
-    for i in range(CHUNKS):
+    for i in range(words):
         total = total + F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i]))
     return total
 
 
-def similar_size(a: str, b: str, similarity: Fraction) -> Column:
-    """Whether sets of these sizes can be similar enough."""
-    return F.least(a, b) * similarity.denominator >= F.greatest(a, b) * similarity.numerator
+def can_be_alike(similarity: Fraction) -> Column:
+    """Whether the classes ``a_*`` and ``b_*`` are under the signature distance, and
+    neither their sizes nor their parity rule out that they are similar enough."""
+    most, least = similarity.denominator, similarity.numerator
+    sizes = F.least("a_n", "b_n") * most >= F.greatest("a_n", "b_n") * least
+    apart = distance("a_parity", "b_parity", PARITY_WORDS) * (most + least) <= (F.col("a_n") + F.col("b_n")) * (most - least)
+    return sizes & apart & (distance("a_chunks", "b_chunks", CHUNKS) <= MOST_BITS)
 
 
 class _Comparer:
-    """Measures candidate pairs on their whole shingle sets: ``both`` is the size of
-    the intersection, ``alike`` whether they are similar enough."""
+    """Finds the candidate pairs that are similar enough on their whole shingle sets."""
 
     def __init__(self, df: DataFrame, id_col: str, text_col: str, words_each: int, similarity: Fraction):
         self.texts = df.select(F.col(f"`{id_col}`").alias("class"), F.col(f"`{text_col}`").alias("text"))
         self.words_each, self.similarity = words_each, similarity
 
-    def __call__(self, pairs: DataFrame, parts: bool = False) -> DataFrame:
-        """``a``, ``b``, ``both``, ``alike``; with ``parts`` also ``own_a`` and ``own_b``."""
+    def __call__(self, pairs: DataFrame) -> DataFrame:
+        """The rows of ``pairs`` (``a``, ``b``) that are linked."""
         pairs = pairs.checkpoint()
         needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
         texts = self.texts.join(sized_broadcast(needed, BROADCAST_IDS), "class", "left_semi")
         sets = document_shingles(texts, "class", "text", self.words_each)
         joined = pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("left")), "a")
         joined = joined.join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("right")), "b")
-        joined = joined.withColumn("both", F.size(F.array_intersect("left", "right")))
-        alike = F.col("both") * self.similarity.denominator >= (F.size("left") + F.size("right") - F.col("both")) * self.similarity.numerator
-        own = [own_part("left", "right").alias("own_a"), own_part("right", "left").alias("own_b")] if parts else []
-        return joined.select("a", "b", "both", alike.alias("alike"), *own).checkpoint()
-
+        both = F.size(F.array_intersect("left", "right"))
+        union = F.size("left") + F.size("right") - both
+        return joined.where(both * self.similarity.denominator >= union * self.similarity.numerator).select("a", "b").checkpoint()
 
-def own_part(shingles: str, other: str) -> Column:
-    """A map of 512 bits that shows where the shingles fall that the other set
-    lacks; null if there are over 100."""
-    own = F.array_except(shingles, other)
 
-    def word(i: int) -> Column:
-        def add(bits: Column, s: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(F.lit(63)).cast("int"))
-            return F.when(F.shiftright(s, 6).bitwiseAND(F.lit(OWN_WORDS - 1)) == i, bits.bitwiseOR(bit)).otherwise(bits)
+def _side(df: DataFrame, side: str, *kept: str) -> DataFrame:
+    """All columns but ``kept`` with the name of the side in front."""
+    return df.select(*[F.col(c) if c in kept else F.col(c).alias(f"{side}_{c}") for c in df.columns])
 
-        return F.aggregate(own, F.lit(0).cast("long"), add)
 
-    return F.when(F.size(shingles) - F.col("both") <= 100, F.array(*[word(i) for i in range(OWN_WORDS)]))
+def _pair() -> list[Column]:
+    return [F.least("a_class", "b_class").alias("a"), F.greatest("a_class", "b_class").alias("b")]
 
 
-def can_be_alike(similarity: Fraction) -> Column:
-    """False only where the comparison of both classes with the centre of their
-    bucket rules out that they are alike.
-
-    They share at most what the centre shares with either, and what both have
-    beyond it. Of the latter, shingles at different bits differ.
-    """
-
-    most = F.least("a_both", "b_both") + common_bits("a_own", "b_own", OWN_WORDS) + F.col("a_hidden")
-    needed = (F.col("a_n") + F.col("b_n")) * similarity.numerator
-    return F.coalesce(most * (similarity.numerator + similarity.denominator) >= needed, F.lit(True))
+def centre_pairs(signatures: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each class with the one that meets most others in each bucket of a whole
+    chunk: as many pairs as a group of copies has members, not their square."""
+    keyed = signatures.select("class", F.explode(whole_keys("chunks")).alias("key")).select("class", "key.*")
+    shared = keyed.groupBy("place", "slots").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = keyed.join(shared, ["place", "slots"]).checkpoint()
+    met = members.groupBy("class").agg(F.sum("size").alias("met"))
+    centres = members.join(met, "class").groupBy("place", "slots").agg(F.max_by("class", F.struct("met", "class")).alias("centre"))
+    pairs = members.join(centres, ["place", "slots"]).where("class <> centre")
+    pairs = pairs.select(F.least("class", "centre").alias("a_class"), F.greatest("class", "centre").alias("b_class")).distinct()
+    pairs = pairs.join(_side(signatures, "a"), "a_class").join(_side(signatures, "b"), "b_class")
+    return pairs.where(can_be_alike(similarity)).select(*_pair())
+
+
+def open_pairs(signatures: DataFrame, similarity: Fraction) -> DataFrame:
+    """All pairs of classes with different ``root`` that share a key and can be
+    alike, each once. In every bucket, the members outside its largest group are
+    compared with all members; large buckets are split over tasks."""
+    keyed = signatures.select("class", "root", F.explode(keys_of("chunks")).alias("key")).select("class", "root", "key.*")
+    unsettled = keyed.groupBy("place", "slots").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    members = keyed.join(unsettled.select("place", "slots"), ["place", "slots"]).checkpoint()
+    counts = members.groupBy("place", "slots", "root").agg(F.count(F.lit(1)).alias("size"))
+    buckets = counts.groupBy("place", "slots").agg(
+        F.max_by("root", F.struct("size", "root")).alias("main"),
+        F.ceil((F.sum("size") - F.max("size")) / COMPARED_AT_ONCE).cast("int").alias("parts"),
+    )
+    members = members.join(buckets, ["place", "slots"]).join(signatures.drop("root"), "class")
+    part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
+    others = _side(members.where("root <> main").withColumn("part", part).drop("main", "parts"), "a", "place", "slots", "part")
+    every = members.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    every = _side(every, "b", "place", "slots", "part", "main")
+    once = (F.col("a_root") != F.col("b_root")) & ((F.col("b_root") == F.col("main")) | (F.col("a_class") < F.col("b_class")))
+    once = once & can_be_alike(similarity) & (first_place("a_chunks", "b_chunks") == others.place)
+    same = [others[c] == every[c] for c in ("place", "slots", "part")]
+    return others.join(every, [*same, once]).select(*_pair())
 
 
 def near_duplicates(
@@ -206,53 +246,20 @@ def near_duplicates(
     without words are linked with nothing. Repeated rows stay repeated. A null
     id takes the group of an equal text with an id, or else stands alone.
 
-    Equal sets are one class from the start. In every bucket of a key, all
-    classes are first compared with the one that meets most others, which joins
-    large groups of copies by as many pairs as they have members. Then all pairs
-    in a bucket that are still in different groups are compared, so none is lost.
+    Equal sets are one class from the start. Large groups of copies are first
+    joined through the centres of their buckets. Then all pairs that share a key
+    and are still in different groups are compared, so none is lost.
     """
     rows = document_signatures(df, id_col, text_col, words_each).withColumnRenamed(id_col, "id").checkpoint()
     worded = rows.where("n_shingles > 0")
-    classes = worded.groupBy("digest").agg(F.min("id").alias("class"), F.first("n_shingles").alias("n"), F.first("chunks").alias("chunks"))
-    classes = classes.where("class is not null").checkpoint()
-    signatures = classes.select("class", "n", "chunks")
-    compare = _Comparer(df, id_col, text_col, words_each, similarity)
-
-    keyed = signatures.select("class", F.explode(keys_of("chunks")).alias("key")).select("class", "key.place", "key.slots")
-    shared = keyed.groupBy("place", "slots").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = keyed.join(shared, ["place", "slots"]).checkpoint()
-    met = members.groupBy("class").agg(F.sum("size").alias("met"))
-    centres = members.join(met, "class").groupBy("place", "slots").agg(F.max_by("class", F.struct("met", "class")).alias("centre"))
-    pairs = members.join(centres, ["place", "slots"]).where("class <> centre")
-    pairs = pairs.select(F.least("class", "centre").alias("a"), F.greatest("class", "centre").alias("b")).distinct()
-    sides = [signatures.select(*[F.col(c).alias(f"{side}_{c}") for c in signatures.columns]) for side in "ab"]
-    pairs = pairs.join(sides[0], F.col("a") == F.col("a_class")).join(sides[1], F.col("b") == F.col("b_class"))
-    close = similar_size("a_n", "b_n", similarity) & (distance("a_chunks", "b_chunks") <= MOST_BITS)
-    compared = compare(pairs.where(close).select("a", "b"), parts=True)
-    links = compared.where("alike").select("a", "b")
-
-    groups = connected_components(links)
-    grouped = members.join(groups, F.col("class") == F.col("node"), "left")
-    grouped = grouped.select("place", "slots", "class", F.coalesce("root", "class").alias("root"))
-    counts = grouped.groupBy("place", "slots", "root").agg(F.count(F.lit(1)).alias("size"))
-    open_keys = counts.groupBy("place", "slots").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    measured = compared.select("a", "b", "both", F.col("own_a").alias("own")).unionByName(
-        compared.select(F.col("b").alias("a"), F.col("a").alias("b"), "both", F.col("own_b").alias("own"))
-    ).withColumnsRenamed({"a": "class", "b": "centre"})
-    open_rows = grouped.join(open_keys.where("groups > 1").drop("groups"), ["place", "slots"]).join(centres, ["place", "slots"])
-    open_rows = open_rows.join(signatures, "class").join(measured, ["class", "centre"], "left")
-    hidden = F.col("n") - F.col("both") - common_bits("own", "own", OWN_WORDS)  # shingles that share a bit
-    open_rows = open_rows.withColumn("hidden", hidden).checkpoint()
-    columns = ("class", "root", "n", "chunks", "both", "own", "hidden")
-    others = open_rows.where("root <> main").select("place", "slots", *[F.col(c).alias(f"a_{c}") for c in columns])
-    every = open_rows.select("place", "slots", "main", "centre", *[F.col(c).alias(f"b_{c}") for c in columns])
-    once = (F.col("a_root") != F.col("b_root")) & ((F.col("b_root") == F.col("main")) | (F.col("a_class") < F.col("b_class")))
-    # The centre has been compared with all others of its bucket.
-    once = once & (F.col("a_class") != F.col("centre")) & (F.col("b_class") != F.col("centre"))
-    once = once & close & can_be_alike(similarity)
-    rest = others.join(every, [others.place == every.place, others.slots == every.slots, once])
-    rest = rest.select(F.least("a_class", "b_class").alias("a"), F.greatest("a_class", "b_class").alias("b")).distinct()
-    links = links.union(compare(rest.join(compared, ["a", "b"], "left_anti")).where("alike").select("a", "b"))
+    firsts = [F.first(c).alias(name) for c, name in (("n_shingles", "n"), ("chunks", "chunks"), ("parity", "parity"))]
+    classes = worded.groupBy("digest").agg(F.min("id").alias("class"), *firsts).where("class is not null").checkpoint()
+    signatures = classes.drop("digest")
+    linked = _Comparer(df, id_col, text_col, words_each, similarity)
+
+    groups = connected_components(linked(centre_pairs(signatures, similarity)))
+    rooted = signatures.join(groups, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class")).drop("node")
+    links = groups.toDF("a", "b").union(linked(open_pairs(rooted.checkpoint(), similarity)))
 
     groups = connected_components(links)
     roots = classes.join(groups, F.col("class") == F.col("node"), "left").select("digest", F.coalesce("root", "class").alias("root"))
