@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pagemetrics.llm.mixing import mix_sources
 from pagemetrics.llm.near_duplicates import near_duplicates
 from pagemetrics.llm.quality_model import fit_quality, score_quality
-from pagemetrics.llm.quality_rules import passes, rule_ledger
+from pagemetrics.llm.quality_rules import passing, rule_ledger
 from pagemetrics.llm.tokenizer import encode, tokenizer_file
 from pagemetrics.session import job_dir
 from pagemetrics.sources.tables import read_table
@@ -32,7 +32,7 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail a rule of the standard policy."""
-    return rule_ledger(_whole_rows(docs), id_col="row").where(passes("standard")).select("row.*")
+    return passing(rule_ledger(_whole_rows(docs), id_col="row"), "standard").select("row.*")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

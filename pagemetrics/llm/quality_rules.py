@@ -91,6 +91,16 @@ def passes(policy: str) -> Column:
     return F.col("failed").bitwiseAND(F.lit(mask_of(POLICIES[policy]))) == 0
 
 
+def passing(ledger: DataFrame, policy: str) -> DataFrame:
+    """The rows of the ledger that pass the policy.
+
+    The row number keeps Spark from moving the condition below the measurements,
+    which would then be repeated for every time that they are mentioned.
+    """
+    numbered = ledger.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where(passes(policy) & (F.col("_row") >= 0)).drop("_row")
+
+
 def ablation(ledger: DataFrame) -> DataFrame:
     """For each policy and rule of it: the documents that the policy rejects, that
     fail the rule, and that only this rule rejects."""
