@@ -63,6 +63,9 @@ def test_rules_by_brute_force(docs):
         expected = (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered))
         assert (got[i]["n_words"], got[i]["word_chars"], got[i]["n_dup_lines"], got[i]["n_repeat_words"]) == expected
     assert quality_rules.ablation(quality_rules.rule_ledger(docs)).count()
+    clean = F.lit(" ".join(f"clean{i}" for i in range(50)))
+    ledger = quality_rules.rule_ledger(docs.withColumn("text", F.when(F.col("doc_id") == 0, clean).otherwise(F.col("text"))))
+    assert set(by_id(quality_rules.passing(ledger, "standard"))) == {0} | {i for i, r in got.items() if r["failed"] == 0}
 
 
 def test_near_duplicates_by_brute_force(docs):
@@ -79,6 +82,13 @@ def test_near_duplicates_by_brute_force(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_parity_never_exceeds_the_difference():
+    sets = near_duplicates.shingle_sets([" ".join(BASE[:n] + ["x"] * 3 + BASE[n + 3 :]) for n in range(0, 110, 7)], 3)
+    for a, b in combinations(sets, 2):
+        differ = near_duplicates.parity_of(a) ^ near_duplicates.parity_of(b)
+        assert 0 < sum(int(word).bit_count() for word in differ.view("<u8")) <= len(np.setxor1d(a, b))
+
+
 def test_fingerprints(docs):
     rows = docs.withColumn("same", F.col("text")).withColumn("longer", F.concat(F.lit("intro "), "text"))
     for r in fingerprints.compare_fingerprints(rows, "doc_id", "text", ["same", "longer"]).collect():
