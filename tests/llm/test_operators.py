@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pagemetrics.llm import archive, chat, fingerprints, mixing, near_duplicates, quality_model, quality_rules, token_counts, tokenizer, toxicity
+from pagemetrics.llm import archive, chat, fingerprints, logistic, mixing, near_duplicates, quality_model, quality_rules, token_counts, tokenizer, toxicity
 
 BASE = [f"word{i * 7 % 101}" for i in range(120)]
 TEXTS = [
@@ -134,3 +134,32 @@ def test_classifiers_on_held_out_labels(spark, sf001):
     assert scored.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.8
     good = quality_model.document_quality(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     assert good.agg(F.avg((F.col("kept").cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.9
+
+
+def test_all_unlabelled_documents_teach(spark):
+    # Made-up texts: good ones have more letters and fewer marks, and mostly come from one source.
+    noise = F.pmod(F.xxhash64("doc_id"), F.lit(100))
+    good = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
+    docs = spark.range(30_000).withColumnRenamed("id", "doc_id").select(
+        "doc_id",
+        F.concat(F.repeat(F.lit("plain words "), (noise % 7 + 1).cast("int")), F.repeat(F.lit("# "), F.when(good, noise % 3).otherwise(noise % 5 + 1).cast("int"))).alias("text"),
+        F.when(good == (noise > 8), "site").otherwise("feed").alias("source"),
+        F.lit("en").alias("lang"),
+    )
+    labels = docs.where("doc_id % 50 = 0").select("doc_id", good.cast("int").alias("quality"))
+    model = quality_model.fit_quality(docs, labels)
+
+    rows = docs.join(labels, "doc_id", "left").orderBy("doc_id").collect()
+    views = [np.array([quality_model.text_view(r["text"]) for r in rows]), np.array([quality_model.page_view(r["text"], r["source"], r["lang"]) for r in rows])]
+    views = [np.clip((v - v.mean(axis=0)) / (v.std(axis=0) + 1e-3), -8, 8) for v in views]
+    given = np.array([np.nan if r["quality"] is None else r["quality"] for r in rows], float)
+    aside = np.array([quality_model.xxhash.xxh32_intdigest(str(r["doc_id"])) % 4 == 0 for r in rows])
+    taught = [np.where(aside, np.nan, given)] * 2
+    for _ in range(quality_model.ROUNDS):
+        weights = [logistic.fit(v[~np.isnan(t)], t[~np.isnan(t)]) for v, t in zip(views, taught)]
+        chances = [logistic.probability(v, w) for v, w in zip(views, weights)]
+        sure = [np.where(p >= quality_model.SURE, 1.0, np.where(p <= 1 - quality_model.SURE, 0.0, np.nan)) for p in chances]
+        taught = [np.where(np.isnan(given), s, np.where(aside, np.nan, given)) for s in reversed(sure)]
+    assert sum(~np.isnan(taught[0])) > 1000
+    for got, expected in zip(model.weights, weights):
+        assert np.abs(got - expected).max() < 1e-3
