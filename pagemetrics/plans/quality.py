@@ -125,30 +125,37 @@ SERIES = ["db_name", "retention_policy", "series_key"]
 def price_anomaly_flags(
     spark: SparkSession, tables_dir: str, threshold: float = 3.5, min_points: int = 8
 ) -> DataFrame:
-    """Price points far from their series' usual level: the robust z-score
-    0.6745 * (price - median) / MAD above ``threshold``. Medians are
-    mergeable approximate percentiles, so a busy series costs no more than
-    others; series with fewer than ``min_points`` points are not judged."""
+    """Price points far from their series' usual level, with the status 'anomaly':
+    the robust z-score 0.6745 * (price - median) / MAD above ``threshold``. Where
+    more than half of the prices are the same, the MAD is 0, and the mean absolute
+    deviation (times 1.2533, its ratio to a standard deviation) takes its place.
+    Medians are mergeable approximate percentiles, so a busy series costs no more
+    than others. Series with fewer than ``min_points`` points can't be judged: all
+    their points are returned without a score, as 'too little history'."""
     pts = _price_points(spark, tables_dir)
     med = pts.groupBy(*SERIES).agg(
         F.percentile_approx("value", 0.5, 10_000).alias("median"), F.count(F.lit(1)).alias("n")
     )
     with_med = pts.join(sized_broadcast(med), SERIES)
+    off = F.col("value") - F.col("median")
     mad = with_med.groupBy(*SERIES).agg(
-        F.percentile_approx(F.abs(F.col("value") - F.col("median")), 0.5, 10_000).alias("mad")
+        F.percentile_approx(F.abs(off), 0.5, 10_000).alias("mad"), F.avg(F.abs(off)).alias("mean_deviation")
     )
-    scored = with_med.join(sized_broadcast(mad), SERIES).withColumn(
-        "score",
-        F.when(F.col("mad") > 0, F.lit(0.6745) * (F.col("value") - F.col("median")) / F.col("mad")),
+    short = F.col("n") < min_points
+    score = F.when(F.col("mad") > 0, F.lit(0.6745) * off / F.col("mad")).when(
+        F.col("mean_deviation") > 0, off / (F.lit(1.2533) * F.col("mean_deviation"))
     )
-    return scored.where((F.col("n") >= min_points) & (F.abs("score") > threshold)).select(
+    scored = with_med.join(sized_broadcast(mad), SERIES).withColumn("score", F.when(~short, score))
+    return scored.where(short | (F.abs("score") > threshold)).select(
         *SERIES,
         "time_ns",
         ns_to_timestamp("time_ns").alias("time"),
         F.col("value").alias("price"),
         "median",
         "mad",
+        "mean_deviation",
         "score",
+        F.when(short, F.lit("too little history")).otherwise(F.lit("anomaly")).alias("status"),
     )
 
 

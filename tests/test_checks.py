@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from pagemetrics.functions.columns import url_host
+from pagemetrics.plans import quality
 from pagemetrics.plans.quality import line_problem
 
 
@@ -61,3 +62,22 @@ def test_url_validation(spark, scratch):
         7: ("https:///nohost", False, "malformed"),
         8: ("https://has space/x", False, "malformed"),
     }
+
+
+def test_price_anomalies_in_short_and_constant_series(spark, monkeypatch):
+    prices = {
+        "varied": [10.0, 11.0, 12.0, 10.0, 11.0, 12.0, 11.0, 10.0, 90.0],
+        "mostly constant": [20.0] * 9 + [35.0],
+        "constant": [20.0] * 9,
+        "short": [5.0, 500.0],
+    }
+    rows = [("db", "rp", key, i, value) for key, values in prices.items() for i, value in enumerate(values)]
+    points = spark.createDataFrame(rows, "db_name string, retention_policy string, series_key string, time_ns long, value double")
+    monkeypatch.setattr(quality, "_price_points", lambda *_: points)
+    found = quality.price_anomaly_flags(spark, "").collect()
+    assert {(r.series_key, r.price, r.status, r.score is None) for r in found} == {
+        ("varied", 90.0, "anomaly", False),
+        ("mostly constant", 35.0, "anomaly", False),
+        ("short", 5.0, "too little history", True),
+        ("short", 500.0, "too little history", True),
+    }
