@@ -71,7 +71,7 @@ def signature_of(shingles: np.ndarray) -> np.ndarray:
         orders = shingles[at : at + 4096, None] * FACTORS
         orders ^= orders >> np.uint64(31)
         least = np.minimum(least, (orders * ODD).min(axis=0))
-    return (least >> np.uint64(48)).astype("<u2")
+    return (least & np.uint64(0xFFFF)).astype("<u2")
 
 
 def parity_of(shingles: np.ndarray) -> np.ndarray:

@@ -89,6 +89,13 @@ def test_parity_never_exceeds_the_difference():
         assert 0 < sum(int(word).bit_count() for word in differ.view("<u8")) <= len(np.setxor1d(a, b))
 
 
+def test_signatures_of_long_texts_differ():
+    texts = [" ".join(f"{name}{i}" for i in range(60_000)) for name in "abcd"]
+    signatures = [near_duplicates.signature_of(s) for s in near_duplicates.shingle_sets(texts, 3)]
+    for a, b in combinations(signatures, 2):
+        assert (a == b).sum() <= 1
+
+
 def test_fingerprints(docs):
     rows = docs.withColumn("same", F.col("text")).withColumn("longer", F.concat(F.lit("intro "), "text"))
     for r in fingerprints.compare_fingerprints(rows, "doc_id", "text", ["same", "longer"]).collect():
