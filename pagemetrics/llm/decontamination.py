@@ -31,33 +31,27 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), r"[\x00-/:-`{-\x7F]+", -1), "")
 
 
-def _after(array: str, steps: int) -> Column:
-    return F.slice(array, steps + 1, F.greatest(F.size(array) - steps, F.lit(0)))
-
-
-def _first(array: str, length: int) -> Column:
-    """The items of an array at which a sequence of ``length`` words starts."""
-    return F.slice(array, 1, F.greatest(F.size("words") - length + 1, F.lit(0)))
+def _starts(length: int) -> Column:
+    """How many sequences of ``length`` words a text has."""
+    return F.greatest(F.size("words") - length + 1, F.lit(0))
 
 
 def with_window_keys(df: DataFrame, lengths: list[int]) -> DataFrame:
     """Add ``keys_<n>`` for each of ``lengths``: for every window of n of ``words``,
     the smallest hash of a sequence of ``GRAM`` words in it (of all n if it has fewer)."""
-    df = df.withColumn("_1", F.transform("words", lambda w: F.xxhash64(w)))
-    for size in range(2, GRAM + 1):
-        both = F.zip_with(f"_{size - size // 2}", _after(f"_{size // 2}", size - size // 2), lambda a, b: F.xxhash64(a, b))
-        df = df.withColumn(f"_{size}", both)
-    for n in lengths:
-        gram = min(n, GRAM)
-        df = df.withColumn(f"keys_{n}", _first(f"_{gram}", gram))
-        reach, grams = 1, n - gram + 1
-        while reach < grams:
-            step = min(reach, grams - reach)
-            least = F.zip_with(f"keys_{n}", _after(f"keys_{n}", step), lambda a, b: F.least(a, b))
-            df = df.withColumn(f"keys_{n}", least)
-            reach += step
-        df = df.withColumn(f"keys_{n}", _first(f"keys_{n}", n))
-    return df.drop(*[f"_{size}" for size in range(1, GRAM + 1)])
+
+    def next_ones(array: str, at: Column, count: int) -> list[Column]:
+        return [F.get(array, at + i) for i in range(1, count)]
+
+    grams = {n: min(n, GRAM) for n in lengths}
+    for size in set(grams.values()):
+        hashed = F.transform("words", lambda w, i: F.xxhash64(w, *next_ones("words", i, size)))
+        df = df.withColumn(f"_{size}", F.slice(hashed, 1, _starts(size)))
+    for n, size in grams.items():
+        reach = n - size + 1
+        least = F.transform(f"_{size}", lambda h, i: F.least(h, *next_ones(f"_{size}", i, reach))) if reach > 1 else F.col(f"_{size}")
+        df = df.withColumn(f"keys_{n}", F.slice(least, 1, _starts(n)))
+    return df.drop(*[f"_{size}" for size in set(grams.values())])
 
 
 def benchmark_windows(items: DataFrame, id_col: str, text_col: str, window: int) -> tuple[DataFrame, list[int]]:
@@ -79,11 +73,11 @@ def with_fingerprints(df: DataFrame, lengths: list[int]) -> DataFrame:
     df = with_window_keys(df, lengths)
     for n in lengths:
         keys = F.col(f"keys_{n}")
+        # The end of the keys counts as a change too, so that every run has an end.
         changes = F.filter(F.sequence(F.lit(0), F.size(keys)), lambda i: ~F.get(keys, i).eqNullSafe(F.get(keys, i - 1)))
-        df = df.withColumn("_starts", F.when(F.size(keys) > 0, changes))
-        df = df.withColumn("_starts", F.zip_with("_starts", _after("_starts", 1), lambda a, b: F.struct(a.alias("a"), b.alias("b"))))
-        run = lambda s: F.struct(F.lit(n).alias("length"), F.get(keys, s.a).alias("key"), s.a.alias("first"), s.b.alias("end"))
-        df = df.withColumn(f"runs_{n}", F.coalesce(F.transform("_starts", run), F.array())).drop("_starts")
+        df = df.withColumn("_changes", changes)
+        run = lambda at, i: F.struct(F.lit(n).alias("length"), F.get(keys, at).alias("key"), at.alias("first"), F.get("_changes", i + 1).alias("end"))
+        df = df.withColumn(f"runs_{n}", F.transform("_changes", run)).drop("_changes")
     return df.drop(*[f"keys_{n}" for n in lengths])
 
 
@@ -91,7 +85,8 @@ def matching_runs(whole: DataFrame, windows: DataFrame, lengths: list[int]) -> D
     """For each text (``i`` and ``d``, its id and digest) the runs whose key the benchmark has."""
     keys = windows.select(F.col("length").alias("_l"), F.col("key").alias("_k")).distinct()
     runs = F.concat(*[F.col(f"runs_{n}") for n in lengths])
-    marks = with_fingerprints(whole, lengths).select(F.col("id").alias("i"), F.col("digest").alias("d"), F.inline(runs))
+    # The outer form, as Spark moves the filter of the inner one below the keys and so repeats their work.
+    marks = with_fingerprints(whole, lengths).select(F.col("id").alias("i"), F.col("digest").alias("d"), F.inline_outer(runs))
     same = (F.col("key") == F.col("_k")) & (F.col("length") == F.col("_l"))
     found = marks.join(sized_broadcast(keys), same, "left_semi").where("end is not null").drop("key").distinct().checkpoint()
     few = found.count() <= BROADCAST_MAX_ROWS
