@@ -155,21 +155,35 @@ def phrase_counts(texts: DataFrame, numbers: Numbers) -> DataFrame:
     return texts.mapInArrow(count, "code long, lang string, phrase string, f long").groupBy("code", "lang", "phrase").agg(F.sum("f").alias("f"))
 
 
+def most_frequent(counts: DataFrame, least: int, numbered: int) -> tuple[DataFrame, bool]:
+    """At most ``numbered`` rows, those with the largest ``f``, and whether that is all."""
+    floor = least
+    while (held := counts.where(F.col("f") >= floor)).count() > numbered:
+        floor *= 2
+    return held, floor == least
+
+
+def ranked(rows: pa.Table) -> pa.Table:
+    """The rows in the order of their frequency, with that order as ``rank``."""
+    rows = rows.sort_by([("f", "descending")])
+    return rows.append_column("rank", pa.array(np.arange(len(rows)))).drop_columns("f")
+
+
 def frequent_phrases(texts: DataFrame, least: int, numbered: int = NUMBERED) -> tuple[DataFrame, DataFrame]:
     """``lang``, ``phrase``, ``size`` and ``f`` of every phrase of up to four words that
     occurs at least ``least`` times, and the number ``n`` of all words of each ``lang``."""
+    spark = texts.sparkSession
     counted = word_counts(texts).checkpoint()
     totals = counted.groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = counted.where(F.col("f") >= least)
-    most = frequent.orderBy(F.desc("f"), "lang", "phrase").limit(numbered + 1).toPandas()
+    most, complete = most_frequent(frequent, least, numbered)
+    table = ranked(most.toArrow())
     words: dict[str, dict[bytes, int]] = {}
-    for rank, (lang, phrase) in enumerate(zip(most["lang"][:numbered], most["phrase"])):
+    for lang, phrase, rank in zip(*[c.to_pylist() for c in table.columns]):
         words.setdefault(lang, {})[phrase.encode()] = rank
-    numbers = Numbers(words, len(most) <= numbered)
-    spark = texts.sparkSession
-    ranked = most[:numbered][["lang", "phrase"]].assign(rank=range(min(len(most), numbered)))
-    held = word_table = spark.createDataFrame(ranked, "lang string, phrase string, rank long")
-    found = [frequent.withColumn("size", F.lit(1))]
+    numbers = Numbers(words, complete)
+    word_table = spark.createDataFrame(table)
+    held, found = word_table, [frequent.withColumn("size", F.lit(1))]
     for size in range(2, LONGEST + 1):
         counts = phrase_counts(texts, numbers).where(F.col("f") >= least).checkpoint()
         start = held.select(F.col("rank").alias("start"), F.col("lang").alias("start_lang"), F.col("phrase").alias("start_phrase"))
@@ -179,10 +193,10 @@ def frequent_phrases(texts: DataFrame, least: int, numbered: int = NUMBERED) ->
         named = joined.select("code", F.coalesce("lang", "start_lang").alias("lang"), phrase.alias("phrase"), "f").checkpoint()
         found.append(named.drop("code").withColumn("size", F.lit(size)))
         if size < LONGEST:
-            most = named.where("code is not null").orderBy(F.desc("f"), "code").limit(numbered + 1).toPandas()
-            top = most[:numbered]
-            numbers.add_phrases(top["code"].to_numpy(np.int64), len(most) <= numbered)
-            held = spark.createDataFrame(top[["lang", "phrase"]].assign(rank=range(len(top))), "lang string, phrase string, rank long")
+            most, complete = most_frequent(named.where("code is not null"), least, numbered)
+            table = ranked(most.select("code", "f").toArrow())
+            numbers.add_phrases(table["code"].to_numpy(), complete)
+            held = most.join(spark.createDataFrame(table), "code")
     every = found[0]
     for part in found[1:]:
         every = every.unionByName(part)
