@@ -29,7 +29,7 @@ from pagemetrics.sources.tables import read_table
 LONGEST = 4  # words of a phrase
 NUMBERED = 400_000  # phrases of each length that tasks hold as numbers
 SIDE = 1024  # numbers that a tile spans in each direction
-GATHERED = 4_000_000  # pairs that a task counts at once
+GATHERED = 2_000_000  # pairs that a task counts at once
 RARE, UNKNOWN = -1, -2  # instead of a number: can't be frequent; might be, but isn't held
 
 # Lower-case A-Z, a line break at the end of a piece, and a space between words.
