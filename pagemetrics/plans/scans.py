@@ -9,10 +9,14 @@ into typed columns per point.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemetrics.functions.columns import ns_to_timestamp, utc_date_of_ns, utc_time
+from pagemetrics.functions.columns import ns_to_timestamp, utc_date, utc_date_of_ns, utc_time
+from pagemetrics.plans.snapshot import read_snapshot
 from pagemetrics.plans.store import stored_points
 from pagemetrics.session import job_dir
 
@@ -33,11 +37,14 @@ def measurement_points(
     end: str | None = None,
     page: str | None = None,
     fields=("price", "seats_left"),
+    snapshot: str | None = None,
 ) -> DataFrame:
     """One row per stored point (policy, series_key, time_ns) of a measurement,
     with its shard, tag columns and the given fields as typed columns.
 
-    ``start`` and ``end`` are inclusive UTC timestamps; either may be omitted.
+    ``start`` and ``end`` are inclusive UTC timestamps; either may be omitted. With
+    ``snapshot``, the folder of saved points, only its days in that range are read
+    instead of the write log.
     """
     where = (F.col("db_name") == db) & (F.col("measurement") == measurement)
     if page is not None:
@@ -49,7 +56,15 @@ def measurement_points(
         point_where = point_where & (F.col("time_ns") >= _to_ns(start))
     if end is not None:
         point_where = point_where & (F.col("time_ns") <= _to_ns(end))
-    stored = stored_points(spark, tables_dir, where=where, point_where=point_where)
+    if snapshot is not None:
+        days = [F.col("day") >= utc_date(utc_time(start))] if start else []
+        days += [F.col("day") <= utc_date(utc_time(end))] if end else []
+        stored = read_snapshot(spark, snapshot, reduce(and_, days, F.lit(True)))
+        page_tag = F.map_from_entries("tag_entries")["page"]
+        where = (F.col("db_name") == db) & (F.col("measurement") == measurement) & (F.lit(page is None) | (page_tag == F.lit(page)))
+        stored = stored.where(where & point_where)
+    else:
+        stored = stored_points(spark, tables_dir, where=where, point_where=point_where, tags=True)
     tags = F.map_from_entries(F.first("tag_entries"))
     aggs = [F.first("shard_id").alias("shard_id"), tags.alias("tags")]
     aggs += [F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in fields]
@@ -84,9 +99,10 @@ def scan_time_range(
     policy: str = "autogen",
     start: str | None = "2025-03-10 00:00:00",
     end: str | None = "2025-03-24 00:00:00",
+    snapshot: str | None = None,
 ) -> DataFrame:
     """Points of a measurement between two optional times, both inclusive."""
-    pts = measurement_points(spark, tables_dir, db, measurement, policy, start, end)
+    pts = measurement_points(spark, tables_dir, db, measurement, policy, start, end, snapshot=snapshot)
     return pts.select("series_key", "time_ns", *TAGS, "price", "seats_left")
 
 

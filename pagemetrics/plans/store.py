@@ -105,39 +105,33 @@ def shard_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sized_broadcast(expanded)
 
 
-def stored_points(spark: SparkSession, tables_dir: str, where=None, point_where=None) -> DataFrame:
+def accepted_writes(spark: SparkSession, tables_dir: str, where=None) -> DataFrame:
+    """The logged writes that the store keeps: a known database, and a shard that covers the time."""
+    return resolved_writes(spark, tables_dir, where).where(F.col("known_db") & F.col("shard_id").isNotNull())
+
+
+def stored_points(spark: SparkSession, tables_dir: str, where=None, point_where=None, tags: bool = False) -> DataFrame:
     """One row per stored (db_name, retention_policy, series_key, time_ns, field):
     the value of the latest write (ties to the larger value).
 
     ``where`` filters log rows at the scan; ``point_where`` filters resolved
-    writes before the overwrite step (on point columns only).
+    writes before the overwrite step (on point columns only). ``tags`` adds the
+    series' ``tag_entries``, which then take part in the shuffle.
     """
-    w = resolved_writes(spark, tables_dir, where).where(F.col("known_db") & F.col("shard_id").isNotNull())
+    w = accepted_writes(spark, tables_dir, where)
     if point_where is not None:
         w = w.where(point_where)
-    fields = w.select(
-        *POINT,
-        "measurement",
-        "shard_id",
-        "tag_entries",
-        "written_at",
-        F.explode("fields").alias("field", "value"),
-    )
+    carried = ["tag_entries"] if tags else []
+    held = [F.max(c).alias(c) for c in carried]
+    key = [*STORED, "measurement", "shard_id"]
+    fields = w.select(*POINT, "measurement", "shard_id", *carried, "written_at", F.explode("fields").alias("field", "value"))
     # Clustering on (series_key, time_ns) serves the overwrite step and every
     # later per-point step with one shuffle; time in the key spreads a busy series.
     fields = fields.repartition("series_key", "time_ns")
-    winner = F.max_by(F.struct("value", "tag_entries"), F.struct("written_at", "value"))
-    return fields.groupBy(*STORED, "measurement", "shard_id").agg(winner.alias("w")).select(
-        "db_name",
-        "retention_policy",
-        "series_key",
-        "measurement",
-        "time_ns",
-        "field",
-        "w.value",
-        "shard_id",
-        F.col("w.tag_entries").alias("tag_entries"),
-    )
+    # Two sums over plain numbers need no sort, unlike one over pairs.
+    largest = fields.groupBy(*key, "written_at").agg(F.max("value").alias("value"), *held)
+    newest = largest.groupBy(*key).agg(F.max_by("value", "written_at").alias("value"), *held)
+    return newest.select("db_name", "retention_policy", "series_key", "measurement", "time_ns", "field", "value", "shard_id", *carried)
 
 
 APPLIED_COLUMNS = ["db_name", "retention_policy", "series_key", "measurement", "time_ns", "field", "value", "shard_id"]
@@ -222,7 +216,7 @@ def last_point_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def list_tag_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct values of each tag key per database and measurement, with how
     many series carry each."""
-    series = stored_points(spark, tables_dir).groupBy("db_name", "retention_policy", "series_key").agg(
+    series = stored_points(spark, tables_dir, tags=True).groupBy("db_name", "retention_policy", "series_key").agg(
         F.first("measurement").alias("measurement"), F.first("tag_entries").alias("tag_entries")
     )
     tags = series.select(
@@ -272,7 +266,7 @@ def downsample_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ticket_prices(spark: SparkSession, tables_dir: str, measurement: str = "ticket_price") -> DataFrame:
-    return stored_points(spark, tables_dir, where=F.col("measurement") == measurement).where(
+    return stored_points(spark, tables_dir, where=F.col("measurement") == measurement, tags=True).where(
         F.col("field") == "price"
     ).withColumn("type", F.map_from_entries("tag_entries")["type"])
 

@@ -50,6 +50,13 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return df
 
 
+def spark_path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on any file system that Spark can reach; for use
+    outside of tasks."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
 def path_exists(path: str) -> bool:
     """Whether a file or folder exists on a local, mounted or URI-addressed
     file system."""
