@@ -61,3 +61,11 @@ def bounded_sample(labels: DataFrame, id_col: str, most: int) -> DataFrame:
     """About ``most`` rows at most, chosen by the hash of their id."""
     share_kept = min(1.0, 0.95 * most / max(labels.count(), 1))
     return labels.where(F.pmod(F.xxhash64(f"`{id_col}`"), F.lit(1_000_000)) < F.lit(int(share_kept * 1_000_000)))
+
+
+def most_frequent(counts: DataFrame, least: int, numbered: int) -> tuple[DataFrame, bool]:
+    """At most ``numbered`` rows, those with the largest ``f``, and whether that is all."""
+    floor = least
+    while (held := counts.where(F.col("f") >= floor)).count() > numbered:
+        floor *= 2
+    return held, floor == least

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemetrics.llm.batches import SLICE_ROWS, share
+from pagemetrics.llm.batches import SLICE_ROWS, most_frequent, share
 from pagemetrics.session import ship_code
 from pagemetrics.sources.tables import read_table
 
@@ -155,14 +155,6 @@ def phrase_counts(texts: DataFrame, numbers: Numbers) -> DataFrame:
     return texts.mapInArrow(count, "code long, lang string, phrase string, f long").groupBy("code", "lang", "phrase").agg(F.sum("f").alias("f"))
 
 
-def most_frequent(counts: DataFrame, least: int, numbered: int) -> tuple[DataFrame, bool]:
-    """At most ``numbered`` rows, those with the largest ``f``, and whether that is all."""
-    floor = least
-    while (held := counts.where(F.col("f") >= floor)).count() > numbered:
-        floor *= 2
-    return held, floor == least
-
-
 def ranked(rows: pa.Table) -> pa.Table:
     """The rows in the order of their frequency, with that order as ``rank``."""
     rows = rows.sort_by([("f", "descending")])

@@ -1,142 +1,98 @@
 """Token counts of whole texts without encoding any text.
 
-The tokens of each distinct pre-token are counted once. Documents are turned
-into an index from pre-token to the documents that hold it and how often; a
-join with the counted pre-tokens then gives every document its share, and no
-token id leaves the task that counted it.
+The tokens of each distinct pre-token are counted once. The most frequent pre-tokens
+make up nearly all of any text; their counts are sent to every task, which adds them
+up where it reads the text. The others are joined to the documents that hold them,
+by a shuffle that a single one can't dominate, as it is rare. No token id leaves the
+task that counted it.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, count
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemetrics.llm.batches import SLICE_ROWS, map_rows, share, texts_of
+from pagemetrics.llm.batches import SLICE_ROWS, map_rows, most_frequent, share, texts_of
 from pagemetrics.llm.tokenizer import load_tokenizer, tokenizer_file
-from pagemetrics.session import ship_code
+from pagemetrics.session import job_dir, ship_code
 from pagemetrics.sources.tables import read_table
 
-# Pre-token occurrences that a task gathers before it sends its index on.
-GATHERED = 4_000_000
-# Stands for a null id inside the index.
-NO_ID = -(2**63)
-
-
-def _index_rows(ids: np.ndarray, lengths: list[int], codes: np.ndarray, names: list[str]) -> pa.RecordBatch:
-    """One row per pre-token: its documents, as offsets from the smallest id of
-    the batch in the fewest bytes that hold them, then one byte each for how
-    often it occurs (a document is listed again beyond 255)."""
-    known = ids[ids != NO_ID]
-    base = int(known.min(initial=2**63 - 1)) if len(known) else 0
-    span = int(ids.max()) - base if len(known) == len(ids) else 2**63
-    kind = next((k for k in ("<u2", "<u4") if span <= np.iinfo(k).max), "<i8")
-    base = 0 if kind == "<i8" else base
-    unique, place = np.unique(ids, return_inverse=True)
-    keys = codes * len(unique) + np.repeat(place, lengths)
-    keys, times = np.unique(keys, return_counts=True)
-    rows = np.repeat(np.arange(len(keys)), (times + 254) // 255)
-    last = np.append(rows[1:] != rows[:-1], True)
-    times = np.where(last, (times[rows] - 1) % 255 + 1, 255).astype(np.uint8)
-    keys = keys[rows]
-    docs = (unique[keys % len(unique)] - base).astype(kind).tobytes()
-    times, width = times.tobytes(), np.dtype(kind).itemsize
-    ends = np.cumsum(np.bincount(keys // len(unique), minlength=len(names))).tolist()
-    held = [docs[a * width : b * width] + times[a:b] for a, b in zip([0, *ends], ends)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(names), pa.array(np.full(len(names), base)), pa.array(np.full(len(names), width, np.int32)), pa.array(held, pa.binary())],
-        ["piece", "base", "width", "held"],
-    )
-
-
-def _shares(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """The tokens that the given index rows add to each document."""
-    ids, tokens = [], []
-    for batch in rows:
-        for base, width, held, n in zip(*[c.to_pylist() for c in batch.columns]):
-            size = len(held) // (width + 1)
-            kind = {2: "<u2", 4: "<u4", 8: "<i8"}[width]
-            ids.append(np.frombuffer(held, kind, size).astype(np.int64) + base)
-            tokens.append(np.frombuffer(held, np.uint8, size, size * width).astype(np.int64) * n)
-    unique, place = np.unique(np.concatenate(ids), return_inverse=True)
-    sums = np.bincount(place, np.concatenate(tokens)).astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(unique), pa.array(sums)], ["id", "n_tokens"])
+# Distinct pre-tokens that a task gathers before it sends their numbers on.
+GATHERED = 500_000
+# Pre-tokens whose token counts every task holds.
+HELD = 300_000
 
 
-def count_tokens(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def count_tokens(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", held: int = HELD) -> DataFrame:
     """``id_col``, ``n_bytes`` and ``n_tokens`` of every document.
 
     Ids are integers. Rows with the same id (null is one id of its own) are
     parts of one document and are added up. A null or empty text has no bytes
-    and no tokens. A frequent pre-token has one row for each batch of documents,
-    and its rows can be split over tasks by the join.
+    and no tokens. ``held`` bounds the memory of tasks and changes no result.
     """
     ship_code()
-    model = share(df.sparkSession, load_tokenizer(tokenizer_path))
+    spark = df.sparkSession
+    model = share(spark, load_tokenizer(tokenizer_path))
     texts = df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: set[str] = set()
-        for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                found.update(*[model().pieces(t) for t in texts_of(batch.column(0).slice(at, SLICE_ROWS))])
-                if len(found) > GATHERED // 8:
-                    yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], ["piece"])
-                    found = set()
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], ["piece"])
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def start():
-            codes: dict[str, int] = defaultdict(count().__next__)
-            return codes, [], [], [], 0
-
-        codes, ids, lengths, found, size = start()
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(found.values(), pa.int64())], ["piece", "f"])
+
+        found: Counter = Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                cut = [model().pieces(t) for t in texts_of(part.column(1))]
-                ids.append(part.column(0).fill_null(NO_ID).to_numpy())
-                lengths += map(len, cut)
-                found.append(np.fromiter(map(codes.__getitem__, chain.from_iterable(cut)), np.int64))
-                size += len(found[-1])
-                if size > GATHERED:
-                    yield _index_rows(np.concatenate(ids), lengths, np.concatenate(found), list(codes))
-                    codes, ids, lengths, found, size = start()
-        if size:
-            yield _index_rows(np.concatenate(ids), lengths, np.concatenate(found), list(codes))
-
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            rows.append(batch)
-            size += batch.nbytes
-            if size > GATHERED * 4:
-                yield _shares(rows)
-                rows, size = [], 0
-        if sum(b.num_rows for b in rows):
-            yield _shares(rows)
+                for text in texts_of(batch.column(0).slice(at, SLICE_ROWS)):
+                    found.update(model().pieces(text))
+                if len(found) > GATHERED:
+                    yield rows()
+                    found = Counter()
+        yield rows()
 
     def counter():
         def handle(batch: pa.RecordBatch) -> list[pa.Array]:
             names = batch.column(0).to_pylist()
             found = model().encode_pieces(set(names))
-            return [pa.array([len(found[p]) // 4 for p in names], pa.int32())]
+            return [batch.column(1), pa.array([len(found[p]) // 4 for p in names], pa.int64())]
 
         return handle
 
-    distinct = texts.select("text").mapInArrow(pieces, "piece string").distinct()
-    counted = map_rows(distinct, ["piece"], "n int", counter)
-    indexed = texts.mapInArrow(index, "piece string, base long, width int, held binary")
-    parts = indexed.join(counted, "piece").select("base", "width", "held", "n").mapInArrow(shares, "id long, n_tokens long")
-    sizes = texts.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_tokens"))
-    added = parts.select(F.expr(f"nullif(id, {NO_ID + 1} - 1)").alias("id"), F.lit(0).cast("long").alias("n_bytes"), "n_tokens")
+    distinct = texts.select("text").mapInArrow(pieces, "piece string, f long").groupBy("piece").agg(F.sum("f").alias("f"))
+    counted = map_rows(distinct, ["piece", "f"], "f long, n long", counter).checkpoint()
+    frequent, _ = most_frequent(counted, 1, held)
+    frequent = frequent.select("piece", "n").toArrow()
+    sizes = share(spark, dict(zip(frequent["piece"].to_pylist(), frequent["n"].to_pylist())))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row with the known tokens of each text, and one for each rare pre-token in it."""
+        known = sizes()
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                ids, rare, tokens = [], [], []
+                for doc, text in zip(part.column(0).to_pylist(), texts_of(part.column(1))):
+                    found = list(map(known.get, cut := model().pieces(text)))
+                    missing = [piece for piece, n in zip(cut, found) if n is None] if None in found else []
+                    ids += [doc] * (1 + len(missing))
+                    rare += [None, *missing]
+                    tokens += [sum(filter(None, found))] + [0] * len(missing)
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(rare, pa.string()), pa.array(tokens, pa.int64())], ["id", "piece", "n_tokens"])
+
+    parts = texts.mapInArrow(add_up, "id long, piece string, n_tokens long")
+    if frequent.num_rows < counted.count():
+        path = f"{job_dir(spark, 'token_counts')}/parts"
+        parts.write.parquet(path)
+        parts = spark.read.parquet(path)
+        rare = parts.where("piece is not null").select("id", "piece").join(counted, "piece").select("id", F.col("n").alias("n_tokens"))
+        parts = parts.where("piece is null").select("id", "n_tokens").unionAll(rare)
+    n_bytes = texts.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_tokens"))
+    added = parts.select("id", F.lit(0).cast("long").alias("n_bytes"), "n_tokens")
     return (
-        sizes.unionAll(added)
+        n_bytes.unionAll(added)
         .groupBy("id")
         .agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
         .withColumnRenamed("id", id_col)

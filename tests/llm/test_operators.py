@@ -52,6 +52,17 @@ def test_tokens_equal_the_library(docs):
         assert (counts[i]["n_tokens"], counts[i]["n_bytes"]) == (len(ids), len((text or "").encode()))
 
 
+@pytest.mark.parametrize("held", [0, 12])
+def test_token_counts_with_rare_pieces(docs, held):
+    path = tokenizer.tokenizer_file()
+    library = Tokenizer.from_file(path)
+    twice = docs.unionAll(docs.where("doc_id = 4")).unionAll(docs.where("doc_id = 8").withColumn("doc_id", F.lit(None).cast("long")))
+    got = {i: r["n_tokens"] for i, r in by_id(token_counts.count_tokens(twice, path, held=held)).items()}
+    expected = {i: len(library.encode(text or "", add_special_tokens=False).ids) for i, text in enumerate(TEXTS)}
+    assert got == expected | {4: 2 * expected[4], None: expected[8]}
+    assert token_counts.count_tokens(docs.where("doc_id < 0"), path).count() == 0
+
+
 def test_rules_by_brute_force(docs):
     got = by_id(quality_rules.rule_ledger(docs))
     for i, text in enumerate(TEXTS):
