@@ -2,7 +2,7 @@
 
 Each document is repeated a Poisson-distributed number of times whose mean is
 the repetition rate of its source. The numbers come from hashes of the document
-id, so a run is repeatable and every document is decided on its own.
+id and text, so a run is repeatable and every document is decided on its own.
 """
 
 from __future__ import annotations
@@ -73,27 +73,29 @@ def mix_sources(
 
     ``weights`` has ``source`` and ``weight``; a source without a weight is left
     out, and without ``weights`` they are tempered source sizes. A null source
-    is a source of its own. Rows with equal ids in one source are repeated
-    equally often. Texts are shuffled once, by a random key, so no source or
-    document decides where rows go; source rates are joined to the rows.
-    ``copy_col`` must be a new name.
+    is a source of its own. Rows of a source with equal ids and texts are repeated
+    equally often; a null id is an id like others. Texts are shuffled once, by a
+    random key of the row, so nothing in the data decides where rows go; source
+    rates are joined to the rows. ``copy_col`` must be a new name.
     """
     rates = repetition_rates(df, source_col, text_col, weights, temperature)
     draws = F.greatest(F.ceil(F.col("rate") / MEAN_AT_ONCE), F.lit(1)).cast("int")
     rates = rates.select("source", draws.alias("draws"), (F.col("rate") / draws).alias("mean"))
-    rates = rates.select(F.struct("source", "draws", cumulative(F.col("mean")).alias("reached")).alias("_mix"))
-    joined = df.join(sized_broadcast(rates, BROADCAST_SOURCES), F.col(f"`{source_col}`").eqNullSafe(F.col("_mix.source")))
+    rates = rates.select("source", "draws", cumulative(F.col("mean")).alias("reached"))
+    # The columns of the input stay in one value, so that their names can't clash with others.
+    key = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).alias("key")
+    rows = df.select(F.struct("*").alias("row"), F.col(f"`{source_col}`").alias("from_source"), key, F.monotonically_increasing_id().alias("number"))
+    joined = rows.join(sized_broadcast(rates, BROADCAST_SOURCES), F.col("from_source").eqNullSafe(F.col("source")))
 
     def drawn(total: Column, draw: Column) -> Column:
-        at = uniform(seed, F.col(f"`{id_col}`"), draw)
-        return total + F.size(F.filter("_mix.reached", lambda reached: reached <= at))
-
-    copies = F.aggregate(F.sequence(F.lit(1), F.col("_mix.draws")), F.lit(0), drawn)
-    columns = [F.col(f"`{c}`") for c in df.columns]
-    counted = joined.select(*columns, copies.alias("_copies")).where("_copies > 0")
-    repeated = counted.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias(copy_col))
-    place = F.xxhash64(F.lit(seed + 1), F.col(f"`{id_col}`"), F.col(f"`{copy_col}`"))
-    return repeated.repartition(place).sortWithinPartitions(place)
+        at = uniform(seed, F.col("key"), draw)
+        return total + F.size(F.filter("reached", lambda reached: reached <= at))
+
+    copies = F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0), drawn)
+    counted = joined.select("row", "number", copies.alias("copies")).where("copies > 0")
+    repeated = counted.select("row", "number", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    place = F.xxhash64(F.lit(seed + 1), F.col("number"), F.col("copy"))
+    return repeated.repartition(place).sortWithinPartitions(place).select("row.*", F.col("copy").alias(copy_col))
 
 
 def mixed_documents(spark, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Toxicity of whole texts by maximum-scoring segments.
 
-Every word has the log-odds of its stem between toxic and clean documents, with
+Every word, or short piece of a text without spaces, has the log-odds of its stem between toxic and clean documents, with
 a Dirichlet prior that follows the words of both. Words that don't speak for
 toxicity cost a little. A linear scan then finds all segments of a text whose
 sum can't be made larger, which are its toxic passages. How high the best
@@ -11,10 +11,9 @@ between short and long texts.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,17 +21,36 @@ from pagemetrics.llm.batches import bounded_sample, map_rows, share, texts_of
 from pagemetrics.llm.logistic import fit, probability
 from pagemetrics.sources.tables import read_table
 
-WORD = re.compile(r"[^\W\d_]+")
-STEM = 5  # letters of a word that count, which joins its inflections
+# Letters with their marks. Scripts that put no spaces between words come first.
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+WORD = regex.compile(rf"[{UNSPACED}]+|[\p{{L}}\p{{M}}--[{UNSPACED}]]+", regex.V1)
+PLAIN = regex.compile(rf"[^{UNSPACED}]*")
+STEM = 5  # letters of a piece; what is left of a word after its last piece is its ending
 PRIOR = 0.05  # weight of the prior, as a share of what was counted
 COST = 0.5  # of a word that isn't in the lexicon
 LABELLED = 20_000  # labelled documents that the model is fitted on, at most
-LEXICON = 50_000  # stems that the model keeps, at most
 CHANCE = 0.01  # of a passage as strong in a clean text, for it to be reported
 
 
 def stems_of(text: str) -> list[str]:
-    return [word[:STEM] for word in WORD.findall(text.lower())]
+    """The pieces of a text that have scores, in order.
+
+    A word gives its first letters, which join its inflections, and a long one also
+    those that follow. Text without spaces between words gives every pair of letters.
+    """
+    words, stems = WORD.findall(text.lower()), []
+    if PLAIN.fullmatch(text):
+        for word in words:
+            stems.append(word[:STEM])
+            if len(word) >= 2 * STEM:
+                stems += [word[i : i + STEM] for i in range(STEM, len(word) - STEM + 1, STEM)]
+        return stems
+    for word in words:
+        if PLAIN.fullmatch(word):
+            stems += stems_of(word)
+        else:
+            stems += [word[i : i + 2] for i in range(max(len(word) - 1, 1))]
+    return stems
 
 
 def best_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -127,7 +145,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     score = odds("toxic", n_toxic) - odds("clean", n_clean) - 2 * spread
     scored = counts.select("stem", score.alias("score"), ((F.col("clean") + prior) / F.lit(n_clean + weight)).alias("chance"))
-    lexicon = scored.where("score > 0.5").orderBy(F.desc("score"), "stem").limit(LEXICON).toPandas()
+    lexicon = scored.where("score > 0.5").toPandas()
     scores = lexicon["score"].to_numpy(float)
     model = ToxicityModel(dict(zip(lexicon["stem"], scores)), decay_of(scores, lexicon["chance"].to_numpy(float)))
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pagemetrics.llm import archive, chat, fingerprints, logistic, mixing, near_duplicates, quality_model, quality_rules, token_counts, tokenizer, toxicity
 
 BASE = [f"word{i * 7 % 101}" for i in range(120)]
@@ -141,6 +142,28 @@ def test_mixing(spark):
     sizes = {r["source"]: r["count"] for r in mixing.mix_sources(rows, weights).groupBy("source").count().collect()}
     assert abs(sizes["small"] - 4800) < 300 and abs(sizes["big"] - 1200) < 150
     assert mixing.mix_sources(rows.limit(0)).count() == 0
+    # Without ids, texts are still drawn one by one; names of other columns don't matter.
+    unnamed = rows.select(F.lit(None).cast("long").alias("doc_id"), "source", F.col("doc_id").cast("string").alias("text"), F.lit(1).alias("_copies"), F.lit(1).alias("number"))
+    mixed = mixing.mix_sources(unnamed, weights)
+    sizes = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert abs(sizes["small"] - 4800) < 300 and abs(sizes["big"] - 1200) < 150 and mixed.columns == [*unnamed.columns, "copy_no"]
+
+
+def test_toxicity_of_text_without_spaces(spark):
+    # Made-up insults inside made-up sentences; only they tell the two labels apart.
+    start, ends = "今日はとても", ["良い天気です", "静かな町です", "長い道でした"]
+    rows = [(i, f"{start}{'馬鹿野郎' if i % 2 else ''}{ends[i % 3]}{i}", i % 2) for i in range(300)]
+    rows += [(300 + i, f"ein ganz {'Schweinehundverein' if i % 2 else 'Schweinebratenessen'} {i}", i % 2) for i in range(300)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    texts = [f"{start}馬鹿野郎です", f"{start}良い天気です", "Der Schweinehundverein", "Die Schweinebratenessen", None, ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [by_id(toxicity.score_toxicity(df, model))[i]["score"] for i in range(len(texts))]
+    assert min(got[0], got[2]) > 0.5 > max(got[1], got[3], got[4], got[5])
+    assert toxicity.score_toxicity(df.limit(0), model).count() == 0
+
+
+def test_stems_use_every_script():
+    assert toxicity.stems_of("Idiots ภาษาไทยดี x馬鹿だ") == ["idiot", *[w for w in map("".join, zip("ภาษาไทยดี", "าษาไทยดี"))], "x", "馬鹿", "鹿だ"]
 
 
 def test_segments_are_maximal():
@@ -149,7 +172,9 @@ def test_segments_are_maximal():
 
 def test_classifiers_on_held_out_labels(spark, sf001):
     scored = toxicity.document_toxicity(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").where("held_out")
-    assert scored.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.8
+    found = scored.groupBy("toxic").agg(F.avg("predicted").alias("share"))
+    shares = {r["toxic"]: r["share"] for r in found.collect()}
+    assert shares[1] > 0.6 and shares[0] < 0.05
     good = quality_model.document_quality(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     assert good.agg(F.avg((F.col("kept").cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.9
 
@@ -181,3 +206,11 @@ def test_all_unlabelled_documents_teach(spark):
     assert sum(~np.isnan(taught[0])) > 1000
     for got, expected in zip(model.weights, weights):
         assert np.abs(got - expected).max() < 1e-3
+
+
+def test_unlike_texts_with_one_id_both_stay(spark):
+    text = " ".join(BASE)
+    rows = [(1, text, "a"), (2, text + " more", "b"), (2, "something else entirely", "b"), (2, "something else entirely", "b"), (3, "alone", "c"), (None, text, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
