@@ -20,7 +20,7 @@ from pagemetrics.llm.near_duplicates import near_duplicates
 from pagemetrics.llm.quality_model import fit_quality, score_quality
 from pagemetrics.llm.quality_rules import passing, rule_ledger
 from pagemetrics.llm.tokenizer import encode, tokenizer_file
-from pagemetrics.session import job_dir
+from pagemetrics.session import job_dir, sized_broadcast
 from pagemetrics.sources.tables import read_table
 
 
@@ -43,12 +43,17 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group whose 5-word shingles
-    are at least 80 % alike. Repeated rows count as copies. Documents without an
-    id aren't compared and stay."""
-    named = docs.where("doc_id is not null")
-    groups = near_duplicates(named, words_each=5, similarity=Fraction(4, 5))
-    kept = named.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    are at least 80 % alike. Repeated rows count as copies. Different texts with one
+    id are documents of their own. Documents without an id aren't compared and stay."""
+    text = F.xxhash64("text")
+    shared = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high"))
+    shared = sized_broadcast(shared.where("low <> high").select(F.col("doc_id").alias("shared")).checkpoint())
+    key = F.when(F.col("shared").isNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
+    named = docs.where("doc_id is not null").select(F.struct("*").alias("row"), "doc_id", "text").join(shared, F.col("doc_id") == F.col("shared"), "left")
+    named = named.select("row", "text", key.alias("key"))
+    groups = near_duplicates(named, id_col="key", words_each=5, similarity=Fraction(4, 5))
+    kept = named.join(groups.where("kept").select("key"), "key", "left_semi").dropDuplicates(["key"])
+    return kept.select("row.*").unionByName(docs.where("doc_id is null"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
