@@ -67,5 +67,5 @@ def most_frequent(counts: DataFrame, least: int, numbered: int) -> tuple[DataFra
     """At most ``numbered`` rows, those with the largest ``f``, and whether that is all."""
     floor = least
     while (held := counts.where(F.col("f") >= floor)).count() > numbered:
-        floor *= 2
+        floor += floor // 4 + 1
     return held, floor == least

@@ -24,7 +24,7 @@ from pagemetrics.sources.tables import read_table
 # Distinct pre-tokens that a task gathers before it sends their numbers on.
 GATHERED = 500_000
 # Pre-tokens whose token counts every task holds.
-HELD = 300_000
+HELD = 600_000
 
 
 def count_tokens(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", held: int = HELD) -> DataFrame:
