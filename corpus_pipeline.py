@@ -48,7 +48,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     text = F.xxhash64("text")
     shared = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high"))
     shared = sized_broadcast(shared.where("low <> high").select(F.col("doc_id").alias("shared")).checkpoint())
-    key = F.when(F.col("shared").isNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
+    # Keys beyond all ids, so that a document with an id of its own stays before them.
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(2**62)
+    key = F.when(F.col("shared").isNull(), F.col("doc_id")).otherwise(own)
     named = docs.where("doc_id is not null").select(F.struct("*").alias("row"), "doc_id", "text").join(shared, F.col("doc_id") == F.col("shared"), "left")
     named = named.select("row", "text", key.alias("key"))
     groups = near_duplicates(named, id_col="key", words_each=5, similarity=Fraction(4, 5))
