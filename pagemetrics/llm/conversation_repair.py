@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import wraps
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -41,6 +41,20 @@ INSERT, RENAME, DELETE, UNFINISHED = 3, 3, 4, 3
 AT_END = (0, 2 * INSERT, INSERT, 0)
 
 
+def cache(work: Callable) -> Callable:
+    """Keep every result. A plain function, unlike that of functools, can be sent to
+    workers that don't have this package."""
+    known: dict = {}
+
+    @wraps(work)
+    def get(*given):
+        if given not in known:
+            known[given] = work(*given)
+        return known[given]
+
+    return get
+
+
 def mark_of(role: str, text: str) -> int:
     last = LAST_CHARACTER.search(text)
     fault = BLANK if last is None else 0 if last[0] in ".!?" else TRUNCATED
