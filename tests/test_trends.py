@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagemetrics.plans import crawling, history, store, trends
-from tests.test_queries import _same
+from test_queries import _same
 
 NOON = datetime(2025, 3, 3, 12, tzinfo=timezone.utc)  # a Monday
 
