@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemetrics.functions.columns import floor_div, is_finite, ns_to_timestamp
-from pagemetrics.plans.store import NS_PER_DAY, stored_points
+from pagemetrics.plans.store import NS_PER_DAY, STORED, replay_tasks, stored_points
 from pagemetrics.session import job_dir, sized_broadcast
 from pagemetrics.sources.tables import read_table
 
@@ -103,10 +103,9 @@ def reconcile_outbox_with_store(spark: SparkSession, tables_dir: str) -> DataFra
         "field",
         F.col("value").alias("queued_value"),
     )
-    stored = stored_points(spark, tables_dir).select(
-        "db_name", "retention_policy", "series_key", "time_ns", "field", F.col("value").alias("stored_value")
-    )
-    both = queued.join(stored, ["db_name", "retention_policy", "series_key", "time_ns", "field"], "left")
+    # Both sides are dealt the same way, over as many tasks as the write log needs.
+    stored = stored_points(spark, tables_dir, together=STORED).select(*STORED, F.col("value").alias("stored_value"))
+    both = queued.repartition(replay_tasks(spark, tables_dir), *STORED).join(stored, STORED, "left")
     status = F.when(F.col("stored_value").isNull(), F.lit("missing")).when(
         ~F.col("stored_value").eqNullSafe(F.col("queued_value")), F.lit("differs")
     )
