@@ -35,3 +35,19 @@ def test_longer_write_logs_take_more_tasks(spark, scratch, monkeypatch):
     assert (held["points"], held["series"], held["values"]) == (60, 1, 60)
     hour = store.downsample_hourly(spark, scratch).first()
     assert (hour["n"], hour["min_price"], hour["max_price"], hour["mean_price"], hour["last_price"]) == (60, 0, 59, 29.5, 59)
+
+
+class Captured:
+    """Stands in for a table of pages and gives back the function that tasks run."""
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("html", T.StringType())])
+
+    def mapInArrow(self, run, schema):
+        return run
+
+
+def test_pages_are_read_a_few_at_a_time():
+    pages = pa.RecordBatch.from_pydict({"id": list(range(250)), "html": ["<p>x</p>"] * 250})
+    parts = list(extract.extract_records(Captured())(iter([pages])))
+    assert max(part.num_rows for part in parts) <= extract.PAGES_AT_ONCE < 250
+    assert [i for part in parts for i in part.column(0).to_pylist()] == list(range(250))
