@@ -51,3 +51,13 @@ def test_pages_are_read_a_few_at_a_time():
     parts = list(extract.extract_records(Captured())(iter([pages])))
     assert max(part.num_rows for part in parts) <= extract.PAGES_AT_ONCE < 250
     assert [i for part in parts for i in part.column(0).to_pylist()] == list(range(250))
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    row = (1, START, "d", "m=1")
+    for i in range(5):
+        spark.createDataFrame([(i, *row[1:])], jobs.LINE_OUTBOX).coalesce(1).write.parquet(f"{scratch}/landing/chunk-{i}")
+    spark.createDataFrame([("d", "p")], "db_name string, default_policy string").write.parquet(f"{scratch}/ts_databases.parquet")
+    sent = jobs.stream_outbox_writes(spark, scratch, f"{scratch}/landing/*", f"{scratch}/state")
+    assert sent.count() == 5
+    assert os.listdir(f"{scratch}/state/checked") == ["batch=0"]
