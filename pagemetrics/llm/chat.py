@@ -2,8 +2,9 @@
 
 A conversation becomes one marked-up text. Each assistant turn is an example of
 its own: its context is all text before the reply, and only the reply is
-trained on. Examples point into the text of their conversation, so a
-conversation of n turns takes space in proportion to n, not to its square.
+trained on. Examples hold their whole context, so storing all those of a
+conversation takes space with the square of its turns; digests read them as
+they are made and keep none.
 """
 
 from __future__ import annotations
@@ -78,10 +79,20 @@ def format_turns(df: DataFrame, id_col: str = "conv_id", turn_col: str = "turn",
 
 def expand_examples(formatted: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """One example per assistant turn: ``id_col``, ``position`` of the reply,
-    ``context_chars`` (all characters before the reply, which the example starts
-    with but isn't trained on), and ``reply`` (escaped, with its end mark)."""
-    return formatted.where("trainable").select(
-        F.col(f"`{id_col}`"), "position", (F.col("start") + F.length("head")).alias("context_chars"), F.col("body").alias("reply")
+    ``context`` (every earlier turn and the mark that opens the reply, which the
+    example starts with but isn't trained on), its length ``context_chars``, and
+    ``reply`` (escaped, with its end mark)."""
+    turn = F.struct("position", "head", "body", "start", "trainable")
+    conversations = formatted.groupBy(F.col(f"`{id_col}`").alias("id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    text = F.array_join(F.transform("turns", lambda t: F.concat(t.head, t.body)), "")
+    replies = conversations.select("id", text.alias("text"), F.explode(F.filter("turns", lambda t: t.trainable)).alias("turn"))
+    size = F.col("turn.start") + F.length("turn.head")
+    return replies.select(
+        F.col("id").alias(id_col),
+        "turn.position",
+        F.substr("text", F.lit(1), size.cast("int")).alias("context"),
+        size.alias("context_chars"),
+        F.col("turn.body").alias("reply"),
     )
 
 
@@ -112,16 +123,17 @@ def conversation_digests(formatted: DataFrame, examples: DataFrame, id_col: str
 
     Returns ``id_col``, ``n_turns``, ``turns_sha256`` (role, line break, text, line
     break of every turn), ``loss_chars`` and ``loss_sha256`` (the texts under the
-    loss mask, joined), and ``formatted_chars``. A digest needs its text in one
+    loss mask, joined), ``formatted_chars``, and ``contexts_sha256`` (the SHA-256 of
+    every example's context in hexadecimal, joined). A digest needs its text in one
     piece, so a conversation must fit in the memory of a task.
     """
 
-    def joined(parts: str) -> Column:
-        return F.array_join(F.transform(F.sort_array(parts), lambda p: p.text), "")
+    def joined(parts: str, field: str = "text") -> Column:
+        return F.array_join(F.transform(F.sort_array(parts), lambda p: p[field]), "")
 
     line = F.concat("role", F.lit("\n"), "text", F.lit("\n"))
     turns = read_back(formatted, id_col).select(F.col(f"`{id_col}`").alias("id"), F.struct("position", line.alias("text")).alias("turn"))
-    replies = examples.select(F.col(f"`{id_col}`").alias("id"), F.struct("position", reply_text("reply").alias("text")).alias("reply"))
+    replies = examples.select(F.col(f"`{id_col}`").alias("id"), F.struct("position", reply_text("reply").alias("text"), F.sha2("context", 256).alias("context")).alias("reply"))
     sizes = formatted.select(F.col(f"`{id_col}`").alias("id"), "stop")
     whole = turns.unionByName(replies, allowMissingColumns=True).unionByName(sizes, allowMissingColumns=True)
     whole = whole.groupBy("id").agg(F.collect_list("turn").alias("turns"), F.collect_list("reply").alias("replies"), F.max("stop").alias("chars"))
@@ -132,4 +144,5 @@ def conversation_digests(formatted: DataFrame, examples: DataFrame, id_col: str
         F.length(joined("replies")).cast("long").alias("loss_chars"),
         F.sha2(joined("replies"), 256).alias("loss_sha256"),
         F.col("chars").cast("long").alias("formatted_chars"),
+        F.sha2(joined("replies", "context"), 256).alias("contexts_sha256"),
     )

@@ -128,6 +128,19 @@ def test_chat_round_trip(spark):
     assert digest["loss_sha256"] == hashlib.sha256(b"<s>a\\bb").hexdigest()
 
 
+def test_examples_hold_every_earlier_turn(spark):
+    # Made-up turns of one conversation.
+    turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (1, 3, "assistant", "d")]
+    formatted = chat.format_turns(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    examples = chat.expand_examples(formatted)
+    first = "<|im_start|>user\na<|im_end|>\n<|im_start|>assistant\n"
+    second = first + "b<|im_end|>\n<|im_start|>user\nc<|im_end|>\n<|im_start|>assistant\n"
+    got = [(r["context"], r["context_chars"], r["reply"]) for r in examples.orderBy("position").collect()]
+    assert got == [(first, len(first), "b<|im_end|>\n"), (second, len(second), "d<|im_end|>\n")]
+    digests = "".join(hashlib.sha256(c.encode()).hexdigest() for c in (first, second))
+    assert chat.conversation_digests(formatted, examples).first()["contexts_sha256"] == hashlib.sha256(digests.encode()).hexdigest()
+
+
 def test_archive_round_trip(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "p\r\n\r\nq"), (2, "u", "p\r\n\r\nq"), (3, None, None)], "page_id long, url string, html string")
     archive.write_archive(pages, f"{scratch}/a", "page_id", "url", "html", date="2025-01-01T00:00:00Z")
