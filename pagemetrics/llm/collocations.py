@@ -8,7 +8,8 @@ gives sequences of three words, and then of four. Spark adds up the counts.
 
 Tasks hold the numbers of a bounded count of phrases. Where more are frequent,
 sequences with a phrase beyond that bound are counted as text, so no size of corpus
-changes the result.
+changes the result. A bitmap of all frequent phrases tells them from rare ones, which
+are far more and need no count.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ LONGEST = 4  # words of a phrase
 NUMBERED = 400_000  # phrases of each length that tasks hold as numbers
 SIDE = 1024  # numbers that a tile spans in each direction
 GATHERED = 2_000_000  # pairs that a task counts at once
+SLOTS = 2**26  # bits of a bitmap of frequent phrases
 RARE, UNKNOWN = -1, -2  # instead of a number: can't be frequent; might be, but isn't held
 
 # Lower-case A-Z, a line break at the end of a piece, and a space between words.
@@ -71,32 +74,57 @@ def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate([*codes, sparse]), np.concatenate([*counts, times])
 
 
+def slot(first, last):
+    """The bit of a pair of numbers, for arrays and for columns."""
+    return (first * 2_654_435_761 + last) % SLOTS
+
+
+def bitmap(slots: DataFrame) -> np.ndarray:
+    """Bits set for every ``slot``, 64 in a number."""
+    mask = F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))")
+    cells = slots.groupBy(F.shiftright("slot", 6).alias("cell")).agg(mask.alias("mask")).toArrow()
+    bits = np.zeros(SLOTS // 64, np.int64)
+    bits[cells["cell"].to_numpy()] = cells["mask"].to_numpy()
+    return bits
+
+
+def unheld(bits: np.ndarray | None, slots: np.ndarray) -> np.ndarray:
+    """What stands for phrases without a number: rare ones are only sometimes taken for
+    unknown, frequent ones always."""
+    if bits is None:
+        return np.full(len(slots), RARE)
+    return np.where(bits[slots >> 6] >> (slots & 63) & 1, UNKNOWN, RARE)
+
+
 class Numbers:
     """The numbers of frequent words and phrases, held by every task."""
 
-    def __init__(self, words: dict[str, dict[bytes, int]], complete: bool):
-        self.words, self.other = words, RARE if complete else UNKNOWN
-        self.phrases: list[tuple[np.ndarray, np.ndarray, int]] = []  # for 2, 3, ... words
+    def __init__(self, words: dict[str, dict[bytes, int]], frequent: np.ndarray | None):
+        """``frequent`` is the bitmap of all frequent words, if not all have numbers."""
+        self.words, self.frequent = words, frequent
+        self.phrases: list[tuple[np.ndarray, np.ndarray, np.ndarray | None]] = []  # for 2, 3, ... words
 
-    def add_phrases(self, codes: np.ndarray, complete: bool) -> None:
-        """Pairs of numbers, the most frequent first."""
+    def add_phrases(self, codes: np.ndarray, frequent: np.ndarray | None) -> None:
+        """Pairs of numbers, the most frequent first, and the bitmap of all frequent ones."""
         order = np.argsort(codes)
-        self.phrases.append((codes[order], order, RARE if complete else UNKNOWN))
+        self.phrases.append((codes[order], order, frequent))
 
     def pairs(self, lang: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """For each place: the number of the longest phrase held so far that starts
         there, and that of the word after it."""
         known = self.words.get(lang, {})
-        ids = np.fromiter(map(known.get, words, repeat(self.other)), np.int64, len(words))
-        if self.other == UNKNOWN:
-            ids[[word == b"\n" for word in words]] = RARE
+        ids = np.fromiter(map(known.get, words, repeat(RARE)), np.int64, len(words))
+        if self.frequent is not None:
+            rest = [i for i in np.flatnonzero(ids == RARE).tolist() if words[i] != b"\n"]
+            ids[rest] = unheld(self.frequent, np.fromiter((crc32(words[i]) % SLOTS for i in rest), np.int64, len(rest)))
         start = ids
-        for size, (codes, ranks, other) in enumerate(self.phrases, 2):
+        for size, (codes, ranks, frequent) in enumerate(self.phrases, 2):
             first, last = start[:-1], ids[size - 1 :]
             both = (first >= 0) & (last >= 0)
             code = (first[both] << 32) + last[both]
             place = np.minimum(np.searchsorted(codes, code), max(len(codes) - 1, 0))
             start = np.where((first == RARE) | (last == RARE), RARE, UNKNOWN)
+            other = unheld(frequent, slot(first[both], last[both]))
             start[both] = np.where(codes[place] == code, ranks[place], other) if len(codes) else other
         return start[:-1], ids[len(self.phrases) + 1 :]
 
@@ -173,7 +201,7 @@ def frequent_phrases(texts: DataFrame, least: int, numbered: int = NUMBERED) ->
     words: dict[str, dict[bytes, int]] = {}
     for lang, phrase, rank in zip(*[c.to_pylist() for c in table.columns]):
         words.setdefault(lang, {})[phrase.encode()] = rank
-    numbers = Numbers(words, complete)
+    numbers = Numbers(words, None if complete else bitmap(frequent.select((F.crc32("phrase") % SLOTS).alias("slot"))))
     word_table = spark.createDataFrame(table)
     held, found = word_table, [frequent.withColumn("size", F.lit(1))]
     for size in range(2, LONGEST + 1):
@@ -187,7 +215,8 @@ def frequent_phrases(texts: DataFrame, least: int, numbered: int = NUMBERED) ->
         if size < LONGEST:
             most, complete = most_frequent(named.where("code is not null"), least, numbered)
             table = ranked(most.select("code", "f").toArrow())
-            numbers.add_phrases(table["code"].to_numpy(), complete)
+            pair = slot(F.shiftright("code", 32), F.col("code").bitwiseAND(F.lit(2**32 - 1)))
+            numbers.add_phrases(table["code"].to_numpy(), None if complete else bitmap(named.where("code is not null").select(pair.alias("slot"))))
             held = most.join(spark.createDataFrame(table), "code")
     every = found[0]
     for part in found[1:]:

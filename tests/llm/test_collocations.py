@@ -61,3 +61,11 @@ def test_tiles_count_every_pair():
 def test_empty_table(spark):
     df = spark.createDataFrame([("en", "a")], "lang string, text string").where(F.lit(False))
     assert c.collocations(df).count() == 0
+
+
+def test_rare_words_are_told_from_frequent_ones_without_a_number(spark):
+    frequent = spark.sql(f"SELECT crc32('often') % {c.SLOTS} AS slot")
+    numbers = c.Numbers({"en": {b"most": 0}}, c.bitmap(frequent))
+    first, last = numbers.pairs("en", [b"most", b"often", b"seldom", b"\n"])
+    assert first.tolist() == [0, c.UNKNOWN, c.RARE]
+    assert last.tolist() == [c.UNKNOWN, c.RARE, c.RARE]
