@@ -1,10 +1,9 @@
-"""Token counts of whole texts without encoding any text.
+"""Token counts of whole texts without keeping any token ids.
 
-The tokens of each distinct pre-token are counted once. The most frequent pre-tokens
-make up nearly all of any text; their counts are sent to every task, which adds them
-up where it reads the text. The others are joined to the documents that hold them,
-by a shuffle that a single one can't dominate, as it is rare. No token id leaves the
-task that counted it.
+The tokens of each frequent pre-token are counted once. These make up nearly all of any
+text; their counts are sent to every task, which adds them up where it reads the text.
+The others are encoded where they are met, so only the numbers of pre-tokens and one row
+per text are ever shuffled. No token id leaves the task that counted it.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,42 +57,36 @@ def count_tokens(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id", tex
         def handle(batch: pa.RecordBatch) -> list[pa.Array]:
             names = batch.column(0).to_pylist()
             found = model().encode_pieces(set(names))
-            return [batch.column(1), pa.array([len(found[p]) // 4 for p in names], pa.int64())]
+            return [pa.array([len(found[p]) // 4 for p in names], pa.int64())]
 
         return handle
 
-    distinct = texts.select("text").mapInArrow(pieces, "piece string, f long").groupBy("piece").agg(F.sum("f").alias("f"))
-    counted = map_rows(distinct, ["piece", "f"], "f long, n long", counter).checkpoint()
-    frequent, _ = most_frequent(counted, 1, held)
-    frequent = frequent.select("piece", "n").toArrow()
-    sizes = share(spark, dict(zip(frequent["piece"].to_pylist(), frequent["n"].to_pylist())))
+    # What occurs once is encoded once either way, so it needs no count.
+    distinct = texts.select("text").mapInArrow(pieces, "piece string, f long").groupBy("piece").agg(F.sum("f").alias("f")).where("f > 1")
+    path = f"{job_dir(spark, 'token_counts')}/pieces"
+    distinct.write.parquet(path)
+    frequent, _ = most_frequent(spark.read.parquet(path), 2, held)
+    counted = map_rows(frequent, ["piece"], "n long", counter).toArrow()
+    sizes = share(spark, dict(zip(counted["piece"].to_pylist(), counted["n"].to_pylist())))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the known tokens of each text, and one for each rare pre-token in it."""
+        """The bytes and tokens of each text."""
         known = sizes()
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
-                ids, rare, tokens = [], [], []
-                for doc, text in zip(part.column(0).to_pylist(), texts_of(part.column(1))):
+                tokens, missing = [], []
+                for text in texts_of(part.column(1)):
                     found = list(map(known.get, cut := model().pieces(text)))
-                    missing = [piece for piece, n in zip(cut, found) if n is None] if None in found else []
-                    ids += [doc] * (1 + len(missing))
-                    rare += [None, *missing]
-                    tokens += [sum(filter(None, found))] + [0] * len(missing)
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(rare, pa.string()), pa.array(tokens, pa.int64())], ["id", "piece", "n_tokens"])
-
-    parts = texts.mapInArrow(add_up, "id long, piece string, n_tokens long")
-    if frequent.num_rows < counted.count():
-        path = f"{job_dir(spark, 'token_counts')}/parts"
-        parts.write.parquet(path)
-        parts = spark.read.parquet(path)
-        rare = parts.where("piece is not null").select("id", "piece").join(counted, "piece").select("id", F.col("n").alias("n_tokens"))
-        parts = parts.where("piece is null").select("id", "n_tokens").unionAll(rare)
-    n_bytes = texts.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_tokens"))
-    added = parts.select("id", F.lit(0).cast("long").alias("n_bytes"), "n_tokens")
+                    missing.append([piece for piece, n in zip(cut, found) if n is None] if None in found else [])
+                    tokens.append(sum(filter(None, found)))
+                rare = {piece: len(ids) // 4 for piece, ids in model().encode_pieces(set().union(*missing)).items()}
+                tokens = [n + sum(map(rare.__getitem__, others)) for n, others in zip(tokens, missing)]
+                n_bytes = pc.binary_length(part.column(1)).cast(pa.int64()).fill_null(0)
+                yield pa.RecordBatch.from_arrays([part.column(0), n_bytes, pa.array(tokens, pa.int64())], ["id", "n_bytes", "n_tokens"])
+
     return (
-        n_bytes.unionAll(added)
+        texts.mapInArrow(add_up, "id long, n_bytes long, n_tokens long")
         .groupBy("id")
         .agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
         .withColumnRenamed("id", id_col)

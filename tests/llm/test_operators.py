@@ -64,6 +64,13 @@ def test_token_counts_with_rare_pieces(docs, held):
     assert token_counts.count_tokens(docs.where("doc_id < 0"), path).count() == 0
 
 
+def test_token_counts_save_only_repeated_pieces(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_counts, "job_dir", lambda *_: scratch)
+    texts = spark.createDataFrame([(i, f"word{i} same{i} same{i}") for i in range(20)], "doc_id long, text string")
+    assert token_counts.count_tokens(texts, tokenizer.tokenizer_file(), held=3).count() == 20
+    assert spark.read.option("recursiveFileLookup", True).parquet(scratch).count() == 20
+
+
 def test_rules_by_brute_force(docs):
     got = by_id(quality_rules.rule_ledger(docs))
     for i, text in enumerate(TEXTS):
