@@ -37,6 +37,14 @@ def test_longer_write_logs_take_more_tasks(spark, scratch, monkeypatch):
     assert (hour["n"], hour["min_price"], hour["max_price"], hour["mean_price"], hour["last_price"]) == (60, 0, 59, 29.5, 59)
 
 
+def test_longer_write_streams_are_merged_by_more_tasks(spark, scratch, monkeypatch):
+    save_log(spark, scratch)
+    monkeypatch.setattr(store, "WRITES_PER_TASK", 2)
+    stored = jobs.stream_store_ingest(spark, scratch, f"{scratch}/ts_points.parquet", f"{scratch}/state", files_per_batch=1)
+    assert stored.rdd.getNumPartitions() == 30
+    assert sorted(row["value"] for row in stored.collect()) == list(range(60))
+
+
 class Captured:
     """Stands in for a table of pages and gives back the function that tasks run."""
 
