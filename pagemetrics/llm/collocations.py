@@ -111,7 +111,8 @@ class Numbers:
 
     def pairs(self, lang: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """For each place: the number of the longest phrase held so far that starts
-        there, and that of the word after it."""
+        there, and that of the word after it. That word counts as rare if the phrase
+        which it ends is: what holds a rare phrase can't be frequent."""
         known = self.words.get(lang, {})
         ids = np.fromiter(map(known.get, words, repeat(RARE)), np.int64, len(words))
         if self.frequent is not None:
@@ -126,7 +127,7 @@ class Numbers:
             start = np.where((first == RARE) | (last == RARE), RARE, UNKNOWN)
             other = unheld(frequent, slot(first[both], last[both]))
             start[both] = np.where(codes[place] == code, ranks[place], other) if len(codes) else other
-        return start[:-1], ids[len(self.phrases) + 1 :]
+        return start[:-1], np.where(start[1:] == RARE, RARE, ids[len(self.phrases) + 1 :])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:

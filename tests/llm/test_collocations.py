@@ -69,3 +69,15 @@ def test_rare_words_are_told_from_frequent_ones_without_a_number(spark):
     first, last = numbers.pairs("en", [b"most", b"often", b"seldom", b"\n"])
     assert first.tolist() == [0, c.UNKNOWN, c.RARE]
     assert last.tolist() == [c.UNKNOWN, c.RARE, c.RARE]
+
+
+def test_phrases_that_hold_a_rare_one_are_not_counted():
+    numbers = c.Numbers({"en": {b"in": 0, b"New": 1, b"York": 2}}, None)
+    numbers.add_phrases(np.array([(1 << 32) + 2]), None)  # of the pairs, only "New York" is frequent
+    first, last = numbers.pairs("en", [b"New", b"York", b"in", b"New", b"York"])
+    counted = (first >= 0) & (last >= 0)
+    assert not counted.any()
+    numbers.phrases.clear()
+    numbers.add_phrases(np.array([1, (1 << 32) + 2]), None)  # and now "in New"
+    first, last = numbers.pairs("en", [b"York", b"in", b"New", b"York"])
+    assert first[1] >= 0 and last.tolist() == [1, 2]
