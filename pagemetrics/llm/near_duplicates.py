op8_near_duplicates: let the JVM compile the comparison of signatures

Symptom: Finding near duplicates took far more CPU than comparing short signatures should, most of all where many documents share a key.
Evidence: Spark generated a method of 12,674 bytes for the join that compares signatures. The JVM compiles methods up to 8,000 bytes and interprets longer ones, so the join took 33 of 145 JVM CPU seconds on 0.51 GB of documents. In Python, np.unique took a third of the time for shingle sets.
Fix: The parts of a signature are plain columns instead of two arrays, so the method has 4,603 bytes. Shingles of a batch are hashed together, and distinct ones are found by sorting. Results stay the same.
Effect: at 0.6 GB of input CPU 732 -> 571 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 12032 -> 2869 s, shuffle 18.91 -> 18.82 GB, spill 2.04 -> 2.04 GB, read 24.18 -> 24.18 GB, longest task 552 -> 44 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 0.6 GB of input CPU 9086 -> 479 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 901 -> 10 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -29,6 +29,7 @@ from pagemetrics.sources.tables import read_table
 CHUNKS, CHUNK_SLOTS = 8, 4
 SLOTS = CHUNKS * CHUNK_SLOTS
 PARITY_WORDS = 8
+SIGNATURE = [*[f"chunk_{i}" for i in range(CHUNKS)], *[f"parity_{i}" for i in range(PARITY_WORDS)]]
 MOST_BITS = 8 * (2 * CHUNKS + 1)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(SLOTS)], np.uint64)
@@ -44,23 +45,41 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def word_runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` words, given the hashes of the words."""
+    joined = np.full(max(len(hashes) - length + 1, 0), length, np.uint64)
+    for i in range(length):
+        joined = mix(joined + hashes[i : i + len(joined)])
+    return joined
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for 64-bit numbers far faster than ``np.unique``."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    first[1:] = values[1:] != values[:-1]
+    return values[first]
+
+
 def shingle_sets(texts: list[str | None], words_each: int) -> list[np.ndarray]:
     """The sorted distinct 64-bit hashes of each text's shingles. A-Z count as
     lower case, words are runs of anything but ASCII white space, and a text
     with fewer words than a shingle is one shingle."""
     cut = [(t or "").encode().lower().split() for t in texts]
-    flat = np.empty(sum(map(len, cut)), object)
+    lengths = list(map(len, cut))
+    flat = np.empty(sum(lengths), object)
     flat[:] = [w for words in cut for w in words]
     hashes = pd.util.hash_array(flat, categorize=False) if len(flat) else np.empty(0, np.uint64)
+    del cut, flat  # words take more memory than all that follows
+    runs = word_runs(hashes, words_each)  # of all texts at once; those across two texts are left out below
     sets, at = [], 0
-    for words in cut:
-        own = hashes[at : at + len(words)]
-        at += len(words)
-        take = min(words_each, len(own))
-        joined = np.full(max(len(own) - take + 1, 0) if len(own) else 0, take, np.uint64)
-        for i in range(take):
-            joined = mix(joined + own[i : len(own) - take + 1 + i])
-        sets.append(np.unique(joined))
+    for length in lengths:
+        if 0 < length < words_each:
+            own = word_runs(hashes[at : at + length], length)
+        else:
+            own = runs[at : at + max(length - words_each + 1, 0)]
+        sets.append(distinct(own))
+        at += length
     return sets
 
 
@@ -68,9 +87,10 @@ def signature_of(shingles: np.ndarray) -> np.ndarray:
     """The low 16 bits of the smallest hash in each of 32 random orders."""
     least = np.full(SLOTS, np.uint64(2**64 - 1))
     for at in range(0, len(shingles), 4096):  # long texts in parts, to bound memory
-        orders = shingles[at : at + 4096, None] * FACTORS
+        orders = shingles[at : at + 4096] * FACTORS[:, None]
         orders ^= orders >> np.uint64(31)
-        least = np.minimum(least, (orders * ODD).min(axis=0))
+        orders *= ODD
+        least = np.minimum(least, orders.min(axis=1))
     return (least & np.uint64(0xFFFF)).astype("<u2")
 
 
@@ -83,24 +103,27 @@ def parity_of(shingles: np.ndarray) -> np.ndarray:
 
 
 def document_signatures(df: DataFrame, id_col: str, text_col: str, words_each: int) -> DataFrame:
-    """``id_col``, ``n_shingles``, ``digest`` of the shingle set, ``chunks``: the
-    signature with one chunk of 4 slots in each 64-bit number, and ``parity``."""
+    """``id_col``, ``n_shingles``, ``digest`` of the shingle set, ``chunk_0`` to
+    ``chunk_7``: the signature with 4 slots in each 64-bit number, and ``parity_0`` to
+    ``parity_7``. Plain columns keep the code that Spark generates to compare two
+    signatures small enough for the JVM to compile."""
 
     def work():
         def handle(batch: pa.RecordBatch) -> list[pa.Array]:
             sets = shingle_sets(batch.column(1).to_pylist(), words_each)
-            chunks = np.concatenate([signature_of(s) for s in sets]).view("<i8")
-            parity = np.concatenate([parity_of(s) for s in sets])
+            chunks = np.stack([signature_of(s).view("<i8") for s in sets], axis=1)
+            parity = np.stack([parity_of(s) for s in sets], axis=1)
             return [
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, len(chunks) + 1, CHUNKS, np.int32)), pa.array(chunks)),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, len(parity) + 1, PARITY_WORDS, np.int32)), pa.array(parity)),
+                *map(pa.array, chunks),
+                *map(pa.array, parity),
             ]
 
         return handle
 
-    return map_rows(df, [id_col, text_col], "n_shingles bigint, digest binary, chunks array<bigint>, parity array<bigint>", work)
+    outputs = ["n_shingles bigint", "digest binary", *[f"{name} bigint" for name in SIGNATURE]]
+    return map_rows(df, [id_col, text_col], ", ".join(outputs), work)
 
 
 def document_shingles(df: DataFrame, id_col: str, text_col: str, words_each: int) -> DataFrame:
@@ -120,39 +143,43 @@ def document_shingles(df: DataFrame, id_col: str, text_col: str, words_each: int
 MASKS = [~(0xFFFF << (16 * slot)) for slot in range(CHUNK_SLOTS - 1)] + [0xFFFF_FFFF_FFFF]
 
 
-def whole_keys(chunks: str) -> Column:
+def whole_keys() -> Column:
     """Every chunk as it is: the keys that most similar signatures share."""
-    return F.array(*[F.struct(F.lit(c).alias("place"), F.col(chunks)[c].alias("slots")) for c in range(CHUNKS)])
+    return F.array(*[F.struct(F.lit(c).alias("place"), F.col(f"chunk_{c}").alias("slots")) for c in range(CHUNKS)])
 
 
-def keys_of(chunks: str) -> Column:
+def keys_of() -> Column:
     """Every chunk once without each of its slots: the keys that two signatures
     share if a chunk has one difference at most."""
     return F.array(
         *[
-            F.struct(F.lit(c * CHUNK_SLOTS + i).alias("place"), F.col(chunks)[c].bitwiseAND(F.lit(m).cast("long")).alias("slots"))
+            F.struct(F.lit(c * CHUNK_SLOTS + i).alias("place"), F.col(f"chunk_{c}").bitwiseAND(F.lit(m).cast("long")).alias("slots"))
             for c in range(CHUNKS)
             for i, m in enumerate(MASKS)
         ]
     )
 
 
-def first_place(a: str, b: str) -> Column:
-    """The first place of ``keys_of`` at which two signatures have the same key."""
+def _differ(name: str) -> Column:
+    """The bits in which a column of the classes ``a_*`` and ``b_*`` differs."""
+    return F.col(f"a_{name}").bitwiseXOR(F.col(f"b_{name}"))
+
+
+def first_place() -> Column:
+    """The first place of ``keys_of`` at which ``a_*`` and ``b_*`` have the same key."""
     found = F
     for c in range(CHUNKS):
         for i, m in enumerate(MASKS):
-            differ = F.col(a)[c].bitwiseXOR(F.col(b)[c]).bitwiseAND(F.lit(m).cast("long"))
-            found = found.when(differ == 0, F.lit(c * CHUNK_SLOTS + i))
+            found = found.when(_differ(f"chunk_{c}").bitwiseAND(F.lit(m).cast("long")) == 0, F.lit(c * CHUNK_SLOTS + i))
     return found
 
 
-def distance(a: str, b: str, words: int) -> Column:
+def distance(part: str, words: int) -> Column:
     """The number of bits in which two maps or signatures differ. For signatures
     that is about half of the bits of every slot in which they differ."""
     total = F.lit(0)
     for i in range(words):
-        total = total + F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i]))
+        total = total + F.bit_count(_differ(f"{part}_{i}"))
     return total
 
 
@@ -161,8 +188,8 @@ def can_be_alike(similarity: Fraction) -> Column:
     neither their sizes nor their parity rule out that they are similar enough."""
     most, least = similarity.denominator, similarity.numerator
     sizes = F.least("a_n", "b_n") * most >= F.greatest("a_n", "b_n") * least
-    apart = distance("a_parity", "b_parity", PARITY_WORDS) * (most + least) <= (F.col("a_n") + F.col("b_n")) * (most - least)
-    return sizes & apart & (distance("a_chunks", "b_chunks", CHUNKS) <= MOST_BITS)
+    apart = distance("parity", PARITY_WORDS) * (most + least) <= (F.col("a_n") + F.col("b_n")) * (most - least)
+    return sizes & apart & (distance("chunk", CHUNKS) <= MOST_BITS)
 
 
 class _Comparer:
@@ -197,7 +224,7 @@ def _pair() -> list[Column]:
 def centre_pairs(signatures: DataFrame, similarity: Fraction) -> DataFrame:
     """Each class with the one that meets most others in each bucket of a whole
     chunk: as many pairs as a group of copies has members, not their square."""
-    keyed = signatures.select("class", F.explode(whole_keys("chunks")).alias("key")).select("class", "key.*")
+    keyed = signatures.select("class", F.explode(whole_keys()).alias("key")).select("class", "key.*")
     shared = keyed.groupBy("place", "slots").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = keyed.join(shared, ["place", "slots"]).checkpoint()
     met = members.groupBy("class").agg(F.sum("size").alias("met"))
@@ -212,7 +239,7 @@ def open_pairs(signatures: DataFrame, similarity: Fraction) -> DataFrame:
     """All pairs of classes with different ``root`` that share a key and can be
     alike, each once. In every bucket, the members outside its largest group are
     compared with all members; large buckets are split over tasks."""
-    keyed = signatures.select("class", "root", F.explode(keys_of("chunks")).alias("key")).select("class", "root", "key.*")
+    keyed = signatures.select("class", "root", F.explode(keys_of()).alias("key")).select("class", "root", "key.*")
     unsettled = keyed.groupBy("place", "slots").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     members = keyed.join(unsettled.select("place", "slots"), ["place", "slots"]).checkpoint()
     counts = members.groupBy("place", "slots", "root").agg(F.count(F.lit(1)).alias("size"))
@@ -226,7 +253,7 @@ def open_pairs(signatures: DataFrame, similarity: Fraction) -> DataFrame:
     every = members.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     every = _side(every, "b", "place", "slots", "part", "main")
     once = (F.col("a_root") != F.col("b_root")) & ((F.col("b_root") == F.col("main")) | (F.col("a_class") < F.col("b_class")))
-    once = once & can_be_alike(similarity) & (first_place("a_chunks", "b_chunks") == others.place)
+    once = once & can_be_alike(similarity) & (first_place() == others.place)
     same = [others[c] == every[c] for c in ("place", "slots", "part")]
     return others.join(every, [*same, once]).select(*_pair())
 
@@ -252,7 +279,8 @@ def near_duplicates(
     """
     rows = document_signatures(df, id_col, text_col, words_each).withColumnRenamed(id_col, "id").checkpoint()
     worded = rows.where("n_shingles > 0")
-    firsts = [F.first(c).alias(name) for c, name in (("n_shingles", "n"), ("chunks", "chunks"), ("parity", "parity"))]
+    # Never null; saying so leaves the null checks out of the code that compares signatures.
+    firsts = [F.first("n_shingles").alias("n"), *[F.coalesce(F.first(name), F.lit(0)).alias(name) for name in SIGNATURE]]
     classes = worded.groupBy("digest").agg(F.min("id").alias("class"), *firsts).where("class is not null").checkpoint()
     signatures = classes.drop("digest")
     linked = _Comparer(df, id_col, text_col, words_each, similarity)

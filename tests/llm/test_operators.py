@@ -108,6 +108,30 @@ def test_parity_never_exceeds_the_difference():
         assert 0 < sum(int(word).bit_count() for word in differ.view("<u8")) <= len(np.setxor1d(a, b))
 
 
+def test_shingles_stay_within_their_text():
+    texts = ["a b c d", None, "a b", "", " c\n", "A b c", "a b c a b c"]
+    alone = [near_duplicates.shingle_sets([text], 3)[0].tolist() for text in texts]
+    together = [found.tolist() for found in near_duplicates.shingle_sets(texts, 3)]
+    assert together == alone and list(map(len, alone)) == [2, 0, 1, 0, 1, 1, 3]
+
+
+def test_code_that_compares_signatures_can_be_compiled(spark, monkeypatch):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    sizes, compare = [], near_duplicates.open_pairs
+    execution = spark._jvm.org.apache.spark.sql.execution
+
+    def watched(signatures, similarity):
+        pairs = compare(signatures, similarity)
+        plan = execution.QueryExecution.prepareExecutedPlan(spark._jsparkSession, pairs._jdf.queryExecution().sparkPlan())
+        code = getattr(getattr(execution.debug, "package$"), "MODULE$").codegenString(plan)
+        sizes.extend(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "open_pairs", watched)
+    near_duplicates.near_duplicates(spark.createDataFrame([(1, "a b c d")], "doc_id long, text string"))
+    assert 1000 < max(sizes) < 8000
+
+
 def test_signatures_of_long_texts_differ():
     texts = [" ".join(f"{name}{i}" for i in range(60_000)) for name in "abcd"]
     signatures = [near_duplicates.signature_of(s) for s in near_duplicates.shingle_sets(texts, 3)]
