duplicate_point_writes: count rows and compare fields in one chain of sums

Symptom: The report of repeated writes shuffled far more data than it read.
Evidence: It resolved the write log twice, once to count rows and once to compare fields, counted distinct values in a shuffle of their own, and shuffled both results again to join them: 431 MB for 1.12 million writes.
Fix: Distinct rows are found once and then summed up by field and by point, with no join. A field has changed if its smallest and largest values differ. Tasks still add up before each shuffle, so a point with very many writes is spread as before. Results stay the same.
Effect: at 1 GB of input CPU 774 -> 410 s, shuffle 4.39 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.35 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 3200 -> 1774 s, shuffle 21.57 -> 13.03 GB, spill 3.77 -> 2.97 GB, read 3.92 -> 2.10 GB, longest task 51 -> 43 s, peak JVM execution memory of a task 1305 -> 1443 MB; with hot keys, at 1 GB of input CPU 666 -> 476 s, shuffle 4.38 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.35 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 705 -> 671 MB.

@@ -182,37 +182,31 @@ def duplicate_point_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points written two or more times: how many writes, how many were exact
     repeats, and whether a rewrite changed a field's value."""
     w = resolved_writes(spark, tables_dir)
-    whole_row = F.struct(
+    # A whole row is its point with these; the policy and time it was written with are those of the point, or null.
+    rest = [
         "write_batch",
         "written_at",
-        "db_name",
-        "written_policy",
+        F.isnull("written_policy").alias("no_policy"),
         "measurement",
         "tag_entries",
-        F.col("logged_time_ns").alias("t"),
-        F.array_sort(F.map_entries("fields")).alias("f"),
-    )
-    per_point = w.groupBy(*POINT).agg(
-        F.count(F.lit(1)).alias("writes"), F.countDistinct(whole_row).alias("distinct_rows")
-    )
-    per_field = (
-        w.select(*POINT, F.explode("fields").alias("field", "value"))
-        .groupBy(*POINT, "field")
-        .agg(F.countDistinct("value").alias("n_values"))
-        .groupBy(*POINT)
-        .agg(F.max(F.col("n_values") > 1).alias("changed"))
-        .withColumnsRenamed({c: f"_{c}" for c in POINT})
+        F.isnull("logged_time_ns").alias("no_time"),
+        F.array_sort(F.map_entries("fields")).alias("entries"),
+    ]
+    distinct_rows = w.groupBy(*POINT, *rest).agg(F.count(F.lit(1)).alias("copies"))
+    # The first field of a row stands for the row in the counts; so does the null of a row without fields.
+    fields = distinct_rows.select(*POINT, "copies", F.posexplode_outer("entries").alias("at", "entry"))
+    counted = F.coalesce("at", F.lit(0)) == 0
+    per_field = fields.groupBy(*POINT, F.col("entry.key").alias("field")).agg(
+        F.sum(F.when(counted, F.col("copies")).otherwise(0)).alias("writes"),
+        F.count_if(counted).alias("distinct_rows"),
+        (F.min("entry.value") < F.max("entry.value")).alias("changed"),
     )
-    return (
-        per_point.where(F.col("writes") >= 2)
-        .join(per_field, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in POINT], "left")
-        .select(
-            *POINT,
-            "writes",
-            (F.col("writes") - F.col("distinct_rows")).alias("exact_repeats"),
-            F.coalesce("changed", F.lit(False)).alias("changed"),
-        )
+    per_point = per_field.groupBy(*POINT).agg(
+        F.sum("writes").alias("writes"),
+        (F.sum("writes") - F.sum("distinct_rows")).alias("exact_repeats"),
+        F.coalesce(F.max("changed"), F.lit(False)).alias("changed"),
     )
+    return per_point.where("writes >= 2")
 
 
 def list_series(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,6 +37,31 @@ def test_longer_write_logs_take_more_tasks(spark, scratch, monkeypatch):
     assert (hour["n"], hour["min_price"], hour["max_price"], hour["mean_price"], hour["last_price"]) == (60, 0, 59, 29.5, 59)
 
 
+def test_repeated_writes_are_told_apart_in_few_shuffles(spark, scratch):
+    save_log(spark, scratch, writes=1)
+    nan = float("nan")
+    written = [  # made-up writes: time, database, policy, fields
+        *[(1, "d", None, {"a": 1.0})] * 2, (1, "d", "p", {"a": 1.0}),
+        (2, "d", None, {"a": 1.0}), (2, "d", None, {"b": 2.0}),
+        (3, "d", None, {}), (3, "d", None, {"a": None}), (3, "d", None, {"a": 0.0}), (3, "d", None, {"a": -0.0}),
+        (4, "d", None, {"b": 1.0, "a": nan}), (4, "d", None, {"a": 1.0, "b": 1.0}),
+        *[(5, "unknown", None, {"a": nan, "b": 1.0})] * 2,
+        (6, "d", None, {"a": 1.0}),
+    ]
+    rows = spark.createDataFrame(written, "time_ns long, db_name string, retention_policy string, fields map<string,double>")
+    rows = rows.selectExpr("*", "1L AS write_batch", "timestamp_seconds(9) AS written_at", "'m' AS measurement", "map('page', 'p') AS tags")
+    rows.write.mode("append").parquet(f"{scratch}/ts_points.parquet")
+    found = store.duplicate_point_writes(spark, scratch)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 3
+    assert sorted(tuple(r)[3:] + (r["db_name"], r["retention_policy"]) for r in found.collect()) == [
+        (1, 3, 1, False, "d", "p"),
+        (2, 2, 0, False, "d", "p"),
+        (3, 4, 1, False, "d", "p"),
+        (4, 2, 0, True, "d", "p"),
+        (5, 2, 1, False, "unknown", None),
+    ]
+
+
 def test_longer_write_streams_are_merged_by_more_tasks(spark, scratch, monkeypatch):
     save_log(spark, scratch)
     monkeypatch.setattr(store, "WRITES_PER_TASK", 2)
